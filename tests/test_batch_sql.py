@@ -72,3 +72,24 @@ CHECK_CASES = [
 def test_check_matches_sql(spark, data_root, dataset, job, sql, table):
     tables = os.path.join(data_root, dataset)
     assert_same(job(read_table(spark, tables, table)), duck(tables), sql)
+
+
+from velocore.plans import feed as feed_plans
+from velocore.sources.tables import read_trip_feed
+
+
+def _feed_cases():
+    return [
+        ("merge", lambda s, d: feed_plans.merge_feed_into_trips(read_trips(s, d), read_trip_feed(s, d)), feed_plans.MERGE_FEED_INTO_TRIPS_SQL),
+        ("audit", lambda s, d: feed_plans.feed_file_audit(read_trip_feed(s, d)), feed_plans.FEED_FILE_AUDIT_SQL),
+        ("late", lambda s, d: feed_plans.late_feed_rows(read_trip_feed(s, d)), feed_plans.LATE_FEED_ROWS_SQL),
+        ("per_file", lambda s, d: feed_plans.busy_stations_per_file(read_trip_feed(s, d)), feed_plans.BUSY_STATIONS_PER_FILE_SQL),
+        ("demand", lambda s, d: feed_plans.feed_demand_vs_history(read_trips(s, d), read_trip_feed(s, d)), feed_plans.FEED_DEMAND_VS_HISTORY_SQL),
+    ]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", _feed_cases(), ids=[c[0] for c in _feed_cases()])
+def test_feed_job_matches_sql(spark, data_root, dataset, name, job, sql):
+    tables = os.path.join(data_root, dataset)
+    assert_same(job(spark, tables), duck(tables), sql)
