@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocore.plans import fleet, quality, stations
+from velocore.plans import approx, checks, fleet, models, network, quality, stations
+from velocore.plans import feed as feed_plans
 from velocore.sources.sinks import work_dir
-from velocore.sources.tables import read_trips
+from velocore.sources.tables import read_table, read_trip_feed, read_trips
 
 
 # Bike jobs -----------------------------------------------------------------
@@ -161,3 +162,101 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_trips_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "trips_by_day")
     return quality.export_trips_by_day(read_trips(spark, tables_dir), out)
+
+
+# Feed jobs -----------------------------------------------------------------
+
+
+
+def merge_feed_into_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.merge_feed_into_trips(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir))
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.feed_file_audit(read_trip_feed(spark, tables_dir))
+
+
+def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.late_feed_rows(read_trip_feed(spark, tables_dir))
+
+
+def feed_demand_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.feed_demand_vs_history(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir))
+
+
+# Result checks -------------------------------------------------------------
+
+def normalize_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.normalize_result_lines(read_table(spark, tables_dir, "batch_outputs"))
+
+
+def diff_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.diff_result_lines(read_table(spark, tables_dir, "batch_outputs"))
+
+
+def check_batch_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_batch_results(read_table(spark, tables_dir, "batch_outputs"))
+
+
+def compact_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.compact_stream_batches(read_table(spark, tables_dir, "stream_outputs"))
+
+
+def order_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.order_stream_batches(read_table(spark, tables_dir, "stream_outputs"))
+
+
+def diff_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.diff_stream_batches(read_table(spark, tables_dir, "stream_outputs"))
+
+
+def check_stream_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_stream_results(read_table(spark, tables_dir, "stream_outputs"))
+
+
+# Estimates and samples -----------------------------------------------------
+
+def approx_distinct_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_bikes(read_trips(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles(read_trips(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_routes(read_trips(spark, tables_dir))
+
+
+def sample_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240501) -> DataFrame:
+    return approx.sample_trips(read_trips(spark, tables_dir), fraction, seed)
+
+
+# Station network -----------------------------------------------------------
+
+def station_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.station_rank(read_trips(spark, tables_dir))
+
+
+def station_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.station_communities(read_trips(spark, tables_dir))
+
+
+def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.station_clusters(read_trips(spark, tables_dir))
+
+
+def rebalancing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.rebalancing_plan(read_trips(spark, tables_dir))
+
+
+# Forecasts -----------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.demand_forecast(read_trips(spark, tables_dir), work_dir(spark, "demand_model"))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.trip_duration_model(
+        read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), work_dir(spark, "duration_model")
+    )
