@@ -66,13 +66,15 @@ def load_trip_csv(
     written once, partitioned by whether they are good, and each table
     reads its own partition back.
     """
-    parsed = parse_trip_lines(spark.read.text(path)).withColumn("good", F.col("reason").isNull())
-    parsed.write.mode("overwrite").partitionBy("good").parquet(good_out + "_parsed")
+    parsed = parse_trip_lines(spark.read.text(path)).withColumn(
+        "verdict", F.when(F.col("reason").isNull(), "good").otherwise("quarantine")
+    )
+    parsed.write.mode("overwrite").partitionBy("verdict").parquet(good_out + "_parsed")
     staged = spark.read.parquet(good_out + "_parsed")
-    staged.where(F.col("good")).select(*[f.name for f in TRIP_SCHEMA.fields]).write.mode(
+    staged.where(F.col("verdict") == "good").select(*[f.name for f in TRIP_SCHEMA.fields]).write.mode(
         "overwrite"
     ).parquet(good_out)
-    staged.where(~F.col("good")).select("line", "source_file", "reason").write.mode(
+    staged.where(F.col("verdict") == "quarantine").select("line", "source_file", "reason").write.mode(
         "overwrite"
     ).parquet(quarantine_out)
     return spark.read.schema(TRIP_SCHEMA).parquet(good_out)
