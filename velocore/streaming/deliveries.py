@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velocore.plans.feed import busy_stations_per_file
 from velocore.plans.fleet import bike_ride_totals
-from velocore.sources.schema import FEED_COLUMNS
+from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA
 from velocore.streaming.source import run_until_idle
 
 
@@ -54,9 +54,37 @@ def busy_stations_stream(
     return run_until_idle(writer)
 
 
+BUSY_SCHEMA = "feed_file string, start_station_name string, num_departures long, batch long"
+RUNNING_TOTAL_SCHEMA = "start_station_name string, departures long"
+HISTORY_SCHEMA = (
+    "trip_id long, feed_file string, bike_id int, history_total_time long, history_trips long"
+)
+PROCESSING_TIME_SCHEMA = (
+    "window_start timestamp, window_end timestamp, start_station_name string, num_departures long"
+)
+
+
 def read_busy_stations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-file busy stations written so far by ``busy_stations_stream``."""
-    return spark.read.parquet(out_dir).select("feed_file", "start_station_name", "num_departures")
+    return spark.read.schema(BUSY_SCHEMA).parquet(out_dir).select(
+        "feed_file", "start_station_name", "num_departures"
+    )
+
+
+def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(RUNNING_TOTAL_SCHEMA).parquet(out_dir)
+
+
+def read_bike_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(HISTORY_SCHEMA).parquet(out_dir)
+
+
+def read_processing_time(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(PROCESSING_TIME_SCHEMA).parquet(out_dir)
+
+
+def read_stamped(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA.add("processed_at", "timestamp")).parquet(out_dir)
 
 
 def ingest_trip_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -76,7 +104,7 @@ def ingest_trip_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir
 
 
 def read_landed_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*FEED_COLUMNS)
+    return spark.read.schema(FEED_SCHEMA).parquet(out_dir).select(*FEED_COLUMNS)
 
 
 def dedupe_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:

@@ -179,8 +179,17 @@ def sliding_departures_stream(
     )
 
 
-def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+def read_window_counts(spark: SparkSession, out_dir: str, count_col: str = "num_departures") -> DataFrame:
+    """The windows emitted so far by ``busy_stations_event_time`` or ``sliding_departures_stream``."""
+    return spark.read.schema(
+        f"window_start timestamp, window_end timestamp, start_station_name string, {count_col} long"
+    ).parquet(out_dir)
+
+
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(
+        "bike_id int, session_start timestamp, session_end timestamp, trips long"
+    ).parquet(out_dir)
 
 
 # ---------------------------------------------------------------- sessions

@@ -134,7 +134,7 @@ def read_relocations(spark: SparkSession, out_dir: str) -> DataFrame:
     The latest change is the max of a struct led by the version, a
     combinable aggregation keyed by trip.
     """
-    changes = spark.read.parquet(out_dir)
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(out_dir)
     latest = changes.groupBy("trip_id").agg(
         F.max(
             F.struct(
