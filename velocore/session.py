@@ -41,11 +41,18 @@ def build_session(app_name: str = "velocore", master: str | None = None, **conf)
 
 
 def ship_package(spark: SparkSession, work_dir: str) -> None:
-    """Zip this package into ``work_dir`` and add it to the session's Python path, once."""
+    """Zip this package and add it to the session's Python path, once per session.
+
+    The zip is written by the Spark driver process, so ``work_dir`` must be
+    a folder of the driver's file system (a ``file:`` URI or a plain path);
+    ``addPyFile`` then hands it to every executor.
+    """
     sc = spark.sparkContext
     key = (sc.applicationId, work_dir)
     if key in _SHIPPED:
         return
+    if work_dir.startswith("file:"):
+        work_dir = work_dir[len("file:"):]
     package_dir = os.path.dirname(os.path.abspath(velocore.__file__))
     os.makedirs(work_dir, exist_ok=True)
     target = os.path.join(work_dir, "velocore.zip")
