@@ -1,12 +1,17 @@
 """Per-bike timelines: each bike's trips in order, and the row before each trip.
 
-A bike's timeline orders its rows by start time text, then trip_id.  The
-previous-row columns come from ``lag`` over one window specification, so
-Catalyst collapses every lag of a job into a single ``Window`` operator after a
-single hash exchange on the bike.  Bikes are independent, so the fleet runs in
-parallel across partitions; a single bike's rows are bounded by how often one
-vehicle can be ridden, and the window buffer spills to disk if a bike's history
-outgrows memory.
+A bike's timeline orders its rows by start time text, then trip_id (other
+columns only break ties between different rows, so results repeat).
+
+The previous-row columns are computed without putting a whole bike into one
+window.  Rows are first split into (bike, bucket) groups, where the bucket is
+a coarse prefix of the ordering (the start day): ``lag`` runs inside each
+group, and the first row of a group takes its previous row from a small table
+with one summary row per (bike, bucket): the group's last row, carried over
+to the next non-empty bucket with a window over that bike's buckets.  The
+result is the same as one window per bike, but a bike with a huge history is
+spread over as many tasks as it has days, and the large side is shuffled once,
+on (bike, bucket).
 """
 
 from __future__ import annotations
@@ -17,26 +22,66 @@ from pyspark.sql import functions as F
 from velocore.functions.times import trip_time
 
 BIKE = "bike_id"
-# Timeline order: start time text, then trip_id.  The remaining keys only
-# break ties between different rows that share both, so results repeat.
-def timeline_order():
-    return (
-        F.col("start_time"),
-        F.col("trip_id"),
-        F.col("stop_time").asc_nulls_first(),
-        F.col("stop_station_name").asc_nulls_first(),
-        F.col("start_station_name").asc_nulls_first(),
-    )
+# Seconds per timeline bucket for timed rows: one day.
+BUCKET_SECONDS = 86400
 
 
-def bike_window(bike: str = BIKE, order=None):
-    return Window.partitionBy(bike).orderBy(*(order or timeline_order()))
+def timeline_keys() -> list[str]:
+    """Timeline order: start time text, trip id, then tie-breaks (all ascending, nulls first)."""
+    return ["start_time", "trip_id", "stop_time", "stop_station_name", "start_station_name"]
 
 
-def with_previous(df: DataFrame, columns: dict, bike: str = BIKE, order=None) -> DataFrame:
-    """Add ``{alias: column}``: each column's value on the bike's previous row."""
-    w = bike_window(bike, order)
-    return df.withColumns({alias: F.lag(c).over(w) for alias, c in columns.items()})
+def day_bucket() -> Column:
+    """Bucket of a row on the text timeline: its start date text, a prefix of the order.
+
+    Never null: a missing start time gets the empty text, which sorts first
+    like the null it stands for.
+    """
+    return F.coalesce(F.substring("start_time", 1, 10), F.lit(""))
+
+
+def with_previous(
+    df: DataFrame,
+    columns: dict,
+    bike: str = BIKE,
+    keys: list[str] | None = None,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Add ``{alias: column}``: each column's value on the bike's previous row.
+
+    ``keys`` are the ordering columns (ascending, nulls first) and
+    ``bucket`` a never-null expression whose order agrees with them (a prefix
+    of the order), used to split a bike's rows.  Rows without a bike are
+    dropped.  The first row of a bike gets nulls.
+    """
+    keys = keys or timeline_keys()
+    bucket = day_bucket() if bucket is None else bucket
+    values = sorted(set(columns.values()))
+    rows = df.where(F.col(bike).isNotNull()).withColumn("_bucket", bucket)
+
+    in_group = Window.partitionBy(bike, "_bucket").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lagged = (
+        rows.withColumns({f"_lag_{v}": F.lag(v).over(in_group) for v in values})
+        .withColumns({f"_end_{v}": F.last(v).over(whole) for v in values})
+        .withColumn("_first", F.row_number().over(in_group) == 1)
+    )
+
+    # One row per (bike, bucket), taken from the windowed rows (no second
+    # scan): the last row of the bike's previous non-empty bucket.
+    across = Window.partitionBy(bike).orderBy("_bucket")
+    carried = lagged.where("_first").select(
+        bike, "_bucket", *[F.lag(f"_end_{v}").over(across).alias(f"_before_{v}") for v in values]
+    )
+    joined = lagged.join(carried, [bike, "_bucket"], "left")
+    result = joined.withColumns(
+        {
+            alias: F.when(F.col("_first"), F.col(f"_before_{v}")).otherwise(F.col(f"_lag_{v}"))
+            for alias, v in columns.items()
+        }
+    )
+    helpers = [f"_{kind}_{v}" for v in values for kind in ("lag", "end", "before")]
+    return result.drop("_bucket", "_first", *helpers)
 
 
 def relocation_condition(prev_stop: Column, this_start: Column) -> Column:
@@ -83,3 +128,11 @@ def timed_rows(trips: DataFrame, bike: str = BIKE) -> DataFrame:
         trip_time("start_time").alias("start_ts"),
         trip_time("stop_time").alias("stop_ts"),
     ).where(F.col(bike).isNotNull() & F.col("start_ts").isNotNull() & F.col("stop_ts").isNotNull())
+
+
+TIMED_KEYS = ["start_ts", "trip_id", "stop_ts"]
+
+
+def timed_bucket() -> Column:
+    """Day number of the parsed start, a prefix of the timed order."""
+    return F.floor(F.unix_seconds("start_ts") / BUCKET_SECONDS)

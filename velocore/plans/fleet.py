@@ -9,7 +9,10 @@ from velocore.functions.times import ride_date
 from velocore.operators.ranking import competition_rank
 from velocore.operators.timeline import (
     BIKE,
+    BUCKET_SECONDS,
+    TIMED_KEYS,
     relocations,
+    timed_bucket,
     timed_rows,
     with_previous,
 )
@@ -17,9 +20,6 @@ from velocore.plans.sqltext import epoch, ts
 
 
 
-def _timed_order():
-    return (F.col("start_ts"), F.col("trip_id"), F.col("stop_ts").asc_nulls_first())
-
 
 # ---------------------------------------------------------------- ride totals
 
@@ -238,7 +238,7 @@ def _timed_pairs(trips: DataFrame) -> DataFrame:
     """Timed rows with the previous row's stop time and trip id on the bike's timeline."""
     rows = timed_rows(trips)
     return with_previous(
-        rows, {"prev_stop_ts": "stop_ts", "prev_trip_id": "trip_id"}, order=_timed_order()
+        rows, {"prev_stop_ts": "stop_ts", "prev_trip_id": "trip_id"}, keys=TIMED_KEYS, bucket=timed_bucket()
     )
 
 
@@ -300,22 +300,52 @@ def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
     A trip opens a session when it starts more than ``gap`` seconds after the
     latest stop of all the bike's earlier trips.  Because trips are taken in
     start order, that running maximum over the whole history equals the
-    maximum within the current session, so the rule needs no sequential state:
-    a running max, a flag and a running sum of flags, all on one window order.
+    maximum within the current session, so the rule needs no sequential
+    state: a running max, a flag and a running count of flags.
+
+    Both running values are computed per (bike, day) and carried across
+    days from a small per-day summary (the day's latest stop and number of
+    session starts), so a bike with a huge history is never one window.
     """
     rows = timed_rows(trips).select(
-        BIKE, "trip_id", F.unix_seconds("start_ts").alias("s"), F.unix_seconds("stop_ts").alias("e")
+        BIKE,
+        "trip_id",
+        F.unix_seconds("start_ts").alias("s"),
+        F.unix_seconds("stop_ts").alias("e"),
+    ).withColumn("_day", F.floor(F.col("s") / BUCKET_SECONDS))
+    in_day = Window.partitionBy(BIKE, "_day").orderBy("s", "trip_id", F.col("e").asc_nulls_first())
+    before_day = Window.partitionBy(BIKE).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+
+    # Pass 1 over each (bike, day): running latest stop inside the day.  The
+    # latest stop of earlier days comes from one summary row per day.
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = (
+        rows.withColumn("_in_day", F.max("e").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_day_max", F.max("e").over(whole_day))
+        .withColumn("_day_first", F.row_number().over(in_day) == 1)
+    )
+    carry_stop = within.where("_day_first").select(
+        BIKE, "_day", F.max("_day_max").over(before_day).alias("_carry_stop")
+    )
+    flagged = (
+        within.join(carry_stop, [BIKE, "_day"])
+        .withColumn("latest_stop", F.greatest("_in_day", "_carry_stop"))
+        .withColumn(
+            "opens",
+            F.when(
+                F.col("latest_stop").isNull() | (F.col("s") > F.col("latest_stop") + F.lit(gap)), 1
+            ).otherwise(0),
+        )
     )
-    w = Window.partitionBy(BIKE).orderBy("s", "trip_id", F.col("e").asc_nulls_first())
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rows.withColumn("latest_stop", F.max("e").over(earlier)).withColumn(
-        "opens",
-        F.when(
-            F.col("latest_stop").isNull() | (F.col("s") > F.col("latest_stop") + F.lit(gap)), 1
-        ).otherwise(0),
+    # Pass 2: session number = sessions opened on earlier days + opened so far today.
+    counted = flagged.withColumn(
+        "_opens_in_day", F.sum("opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_day_opens", F.sum("opens").over(whole_day))
+    carry_opens = counted.where("_day_first").select(
+        BIKE, "_day", F.coalesce(F.sum("_day_opens").over(before_day), F.lit(0)).alias("_carry_opens")
     )
-    numbered = flagged.withColumn(
-        "session", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = counted.join(carry_opens, [BIKE, "_day"]).withColumn(
+        "session", F.col("_carry_opens") + F.col("_opens_in_day")
     )
     sessions = numbered.groupBy(BIKE, "session").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("trips")
