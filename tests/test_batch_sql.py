@@ -38,6 +38,7 @@ CASES = [
     (stations.daily_fleet_summary, stations.DAILY_FLEET_SUMMARY_SQL, False),
     (stations.long_trips_by_day, stations.LONG_TRIPS_BY_DAY_SQL, False),
     (stations.rider_profile, stations.RIDER_PROFILE_SQL, False),
+    (stations.station_flow_by_id, stations.STATION_FLOW_BY_ID_SQL, True),
     (quality.validate_trips, quality.VALIDATE_TRIPS_SQL, False),
     (quality.dedupe_trips, quality.DEDUPE_TRIPS_SQL, False),
     (quality.parse_trip_times, quality.PARSE_TRIP_TIMES_SQL, False),
@@ -84,6 +85,7 @@ def _feed_cases():
         ("audit", lambda s, d: feed_plans.feed_file_audit(read_trip_feed(s, d)), feed_plans.FEED_FILE_AUDIT_SQL),
         ("late", lambda s, d: feed_plans.late_feed_rows(read_trip_feed(s, d)), feed_plans.LATE_FEED_ROWS_SQL),
         ("per_file", lambda s, d: feed_plans.busy_stations_per_file(read_trip_feed(s, d)), feed_plans.BUSY_STATIONS_PER_FILE_SQL),
+        ("freshness", lambda s, d: feed_plans.feed_freshness(read_trip_feed(s, d)), feed_plans.FEED_FRESHNESS_SQL),
         ("demand", lambda s, d: feed_plans.feed_demand_vs_history(read_trips(s, d), read_trip_feed(s, d)), feed_plans.FEED_DEMAND_VS_HISTORY_SQL),
     ]
 

@@ -260,3 +260,11 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.trip_duration_model(
         read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), work_dir(spark, "duration_model")
     )
+
+
+def station_flow_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_flow_by_id(read_trips(spark, tables_dir))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.feed_freshness(read_trip_feed(spark, tables_dir))

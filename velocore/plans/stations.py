@@ -403,3 +403,33 @@ SELECT user_type, gender, CAST(floor(birth_year / 10) * 10 AS INTEGER) AS birth_
 FROM trips GROUP BY 1, 2, 3
 """
 
+
+
+def station_flow_by_id(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station id, zero-filled, sorted by id.
+
+    Counting by id keeps a renamed station whole and keeps apart two ids
+    that share a name, which name-based counts cannot.  Same one-pass plan
+    as ``station_flow``.
+    """
+    ends = trips.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.lit("departure").alias("side")),
+                F.struct(F.col("stop_station_id").alias("station_id"), F.lit("arrival").alias("side")),
+            )
+        ).alias("e")
+    ).select("e.*").where(F.col("station_id").isNotNull())
+    return side_counts(ends, ["station_id"], "num_departure_trips", "num_arrival_trips").orderBy("station_id")
+
+
+STATION_FLOW_BY_ID_SQL = """
+SELECT station_id, COUNT(*) FILTER (WHERE side = 'd') AS num_departure_trips,
+       COUNT(*) FILTER (WHERE side = 'a') AS num_arrival_trips
+FROM (
+  SELECT start_station_id AS station_id, 'd' AS side FROM trips
+  UNION ALL
+  SELECT stop_station_id AS station_id, 'a' AS side FROM trips
+) WHERE station_id IS NOT NULL
+GROUP BY station_id ORDER BY station_id
+"""
