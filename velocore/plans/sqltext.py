@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements kept beside the jobs.
+"""SQL fragments shared by the SQL statements kept beside the jobs.
 
 These statements target DuckDB and state each job's result independently of
 the Spark code, for tests.
