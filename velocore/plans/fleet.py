@@ -338,8 +338,12 @@ def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
         )
     )
     # Pass 2: session number = sessions opened on earlier days + opened so far today.
+    # A range frame counts all peers (exact repeats tie in the order), so
+    # every copy of a repeated trip lands in the same session whichever copy
+    # carries the opening flag.
     counted = flagged.withColumn(
-        "_opens_in_day", F.sum("opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+        "_opens_in_day",
+        F.sum("opens").over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     ).withColumn("_day_opens", F.sum("opens").over(whole_day))
     carry_opens = counted.where("_day_first").select(
         BIKE, "_day", F.coalesce(F.sum("_day_opens").over(before_day), F.lit(0)).alias("_carry_opens")
@@ -370,7 +374,7 @@ WITH r AS (
 ), n AS (
   SELECT *, SUM(CASE WHEN latest IS NULL OR s > latest + 1800 THEN 1 ELSE 0 END)
             OVER (PARTITION BY bike_id ORDER BY s, trip_id, e NULLS FIRST
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
   FROM f
 )
 SELECT bike_id, make_timestamp(MIN(s) * 1000000) AS session_start,
