@@ -10,11 +10,13 @@ the *previous* micro-batch (so that chained operators see consistent input),
 which would count rows that arrive one file after the watermark passed them.
 These jobs therefore keep their own per-key state with
 ``applyInPandasWithState`` and judge lateness against the watermark of the
-current micro-batch, which with one file per micro-batch is exactly the
-watermark left by the earlier files.  The Spark watermark is declared one
-millisecond looser than the delay so its own filter only drops rows that are
-late by this rule too; trip times have whole seconds, so the millisecond
-never changes a verdict.
+current micro-batch.  That is exact when each micro-batch holds one file.
+To take many files per micro-batch, feed them the kept rows of
+``velocore.streaming.lateness.judge_lateness`` instead: those rows are already
+judged file by file, and none of them is below any watermark these jobs can
+reach.  The Spark watermark is declared one millisecond looser than the delay
+so its own filter only drops rows that are late by this rule too; trip times
+have whole seconds, so the millisecond never changes a verdict.
 """
 
 from __future__ import annotations
