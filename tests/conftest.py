@@ -29,3 +29,11 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shipped_package(spark):
+    """Make the package importable by the Python workers of the test session."""
+    from velocore.session import ship_package
+
+    ship_package(spark, tempfile.mkdtemp(prefix="velocore-code-"))
