@@ -22,6 +22,7 @@ CASES = [
     (fleet.bike_idle_gaps, fleet.BIKE_IDLE_GAPS_SQL, False),
     (fleet.overlapping_trips, fleet.OVERLAPPING_TRIPS_SQL, False),
     (fleet.bike_sessions, fleet.BIKE_SESSIONS_SQL, False),
+    (fleet.fleet_in_use_by_hour, fleet.FLEET_IN_USE_BY_HOUR_SQL, False),
     (stations.station_flow, stations.STATION_FLOW_SQL, True),
     (stations.station_departures, stations.STATION_DEPARTURES_SQL, False),
     (stations.station_arrivals, stations.STATION_ARRIVALS_SQL, False),

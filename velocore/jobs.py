@@ -268,3 +268,7 @@ def station_flow_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.feed_freshness(read_trip_feed(spark, tables_dir))
+
+
+def fleet_in_use_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.fleet_in_use_by_hour(read_trips(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocore.functions.times import ride_date
+from velocore.functions.times import epoch_seconds, ride_date
 from velocore.operators.ranking import competition_rank
 from velocore.operators.timeline import (
     BIKE,
@@ -381,3 +381,47 @@ SELECT bike_id, make_timestamp(MIN(s) * 1000000) AS session_start,
        make_timestamp(MAX(e) * 1000000) AS session_end, COUNT(*) AS trips
 FROM n GROUP BY bike_id, session
 """
+
+
+def fleet_in_use_by_hour(trips: DataFrame) -> DataFrame:
+    """Per clock hour: bikes in use, seconds ridden in that hour, and the fleet's share in use.
+
+    Each trip with a bike and a positive span is split into the clock hours
+    it overlaps (a trip of up to a day spans at most 25 hours), so the work
+    grows with trips, not with pairs of trips.  The share is seconds ridden
+    over one hour of every bike the history has seen, a single number from
+    one aggregation.
+    """
+    rows = trips.select(
+        BIKE, epoch_seconds("start_time").alias("s"), epoch_seconds("stop_time").alias("e")
+    ).where(F.col(BIKE).isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s")))
+    hours = rows.select(
+        BIKE, "s", "e", F.explode(F.sequence(F.floor(F.col("s") / 3600), F.floor((F.col("e") - 1) / 3600))).alias("h")
+    )
+    overlap = F.least("e", (F.col("h") + 1) * 3600) - F.greatest("s", F.col("h") * 3600)
+    per_hour = hours.groupBy("h").agg(
+        F.count_distinct(BIKE).alias("bikes_in_use"), F.sum(overlap).alias("seconds_in_use")
+    )
+    fleet = trips.where(F.col(BIKE).isNotNull()).agg(F.count_distinct(BIKE)).first()[0] or 0
+    return per_hour.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
+        "bikes_in_use",
+        "seconds_in_use",
+        (F.col("seconds_in_use") / F.lit(3600.0 * fleet) if fleet else F.lit(None).cast("double")).alias(
+            "share_in_use"
+        ),
+    )
+
+
+FLEET_IN_USE_BY_HOUR_SQL = f"""
+WITH r AS (
+  SELECT bike_id, {epoch('start_time')} AS s, {epoch('stop_time')} AS e FROM trips
+  WHERE bike_id IS NOT NULL AND {ts('start_time')} IS NOT NULL AND {ts('stop_time')} IS NOT NULL
+), k AS (SELECT * FROM r WHERE e > s),
+h AS (SELECT bike_id, s, e, unnest(generate_series(s // 3600, (e - 1) // 3600)) AS h FROM k),
+fleet AS (SELECT COUNT(DISTINCT bike_id) AS n FROM trips WHERE bike_id IS NOT NULL)
+SELECT make_timestamp(h * 3600 * 1000000) AS hour, COUNT(DISTINCT bike_id) AS bikes_in_use,
+       CAST(SUM(least(e, (h + 1) * 3600) - greatest(s, h * 3600)) AS BIGINT) AS seconds_in_use,
+       SUM(least(e, (h + 1) * 3600) - greatest(s, h * 3600)) / (3600.0 * ANY_VALUE(fleet.n)) AS share_in_use
+FROM h, fleet GROUP BY h
+"""
