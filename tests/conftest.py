@@ -36,4 +36,4 @@ def shipped_package(spark):
     """Make the package importable by the Python workers of the test session."""
     from velocore.session import ship_package
 
-    ship_package(spark, tempfile.mkdtemp(prefix="velocore-code-"))
+    ship_package(spark)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
 
 from velocore import jobs
 from velocore.session import build_session, ship_package
@@ -52,9 +51,7 @@ def main(argv=None) -> None:
     spark = build_session(f"velocore-{args.job}", args.master)
     if args.work and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.work)
-    work = spark.sparkContext.getCheckpointDir()
-    if work and (work.startswith("file:") or "://" not in work):
-        ship_package(spark, os.path.join(work, "code"))
+    ship_package(spark)
     params = dict(p.split("=", 1) for p in args.param)
     result = registry[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
     write_result(result, args.out, args.format)

@@ -75,34 +75,38 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, max_iter: int = 1000, checkpoint_every: int = 5
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``links`` has undirected pairs ``a``, ``b``.  Labels start as the node
-    itself and repeatedly take the smallest label among the neighbours; it
-    stops when no label changes, after at most the graph's diameter steps.
+    ``nodes`` has distinct ``node``; ``links`` has undirected pairs ``a``, ``b``
+    of them.  Labels start as the node itself.  In each round a node and the node
+    it is labelled with take the smallest label among the node's neighbours, and
+    then every label is replaced by its own label, so long paths shrink by a
+    factor each round.  It stops when no label changes.
     """
-    nbrs = links.select(F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
-        links.select(F.col("b").alias("v"), F.col("a").alias("u"))
-    ).checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("component")).cache()
-    for i in range(1, max_iter + 1):
-        offered = (
+    nbrs = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+    nbrs = nbrs.select(F.col("l.a").alias("v"), F.col("l.b").alias("u")).distinct().checkpoint()
+    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
+    changed = 1
+    while changed:
+        near = (
             nbrs.join(labels, nbrs["u"] == labels["node"])
             .groupBy("v")
-            .agg(F.min("component").alias("_offer"))
+            .agg(F.min("component").alias("offer"))
         )
-        new = labels.join(offered, labels["node"] == offered["v"], "left").select(
-            "node", F.least("component", F.coalesce("_offer", "component")).alias("component")
+        near = near.join(labels, near["v"] == labels["node"]).where("offer < component")
+        offers = (
+            near.select(F.explode(F.array("v", "component")).alias("to"), "offer")
+            .groupBy("to")
+            .agg(F.min("offer").alias("offer"))
         )
-        new = _materialize(new, i, checkpoint_every)
-        changed = (
-            new.alias("n").join(labels.alias("o"), "node").where(F.col("n.component") != F.col("o.component")).count()
-        )
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
+        hooked = labels.join(offers, labels["node"] == offers["to"], "left").select(
+            "node", F.col("component").alias("old"), F.least("component", "offer").alias("component")
+        ).checkpoint()
+        parents = hooked.select(F.col("node").alias("parent"), F.col("component").alias("above"))
+        new = hooked.join(parents, hooked["component"] == parents["parent"]).select(
+            "node", "old", F.col("above").alias("component")
+        ).checkpoint()
+        changed = new.where("component <> old").count()
+        labels = new.select("node", "component")
     return labels

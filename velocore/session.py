@@ -3,13 +3,13 @@
 Jobs that run Python on executors (the stateful stream operators and the
 grouped pandas steps) need ``velocore`` importable there.  On a cluster that is
 normally done with ``spark-submit --py-files``; ``ship_package`` does the same
-from a running session by zipping the package into the shared work folder and
-adding it with ``SparkContext.addPyFile``.
+from a running session.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -40,22 +40,17 @@ def build_session(app_name: str = "velocore", master: str | None = None, **conf)
     return builder.getOrCreate()
 
 
-def ship_package(spark: SparkSession, work_dir: str) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Zip this package and add it to the session's Python path, once per session.
 
-    The zip is written by the Spark driver process, so ``work_dir`` must be
-    a folder of the driver's file system (a ``file:`` URI or a plain path);
-    ``addPyFile`` then hands it to every executor.
+    Spark's driver keeps the zip in its own temporary folder and hands it to
+    every executor.
     """
     sc = spark.sparkContext
-    key = (sc.applicationId, work_dir)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    if work_dir.startswith("file:"):
-        work_dir = work_dir[len("file:"):]
     package_dir = os.path.dirname(os.path.abspath(velocore.__file__))
-    os.makedirs(work_dir, exist_ok=True)
-    target = os.path.join(work_dir, "velocore.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="velocore-"), "velocore.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
@@ -63,4 +58,4 @@ def ship_package(spark: SparkSession, work_dir: str) -> None:
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
