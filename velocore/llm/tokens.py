@@ -14,8 +14,8 @@ import re
 
 import numpy as np
 
-#: Words remembered by one encoder (about 150 bytes each).
-REMEMBERED = 600_000
+#: Words remembered by one encoder (about 200 bytes each).
+REMEMBERED = 1_200_000
 #: A blank between two visible characters always starts a new word.
 _BORDER = re.compile(r"(?<=\S) (?=\S)")
 #: Characters that Python takes for white space and the tokenizers do not.
@@ -54,7 +54,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._cut(text) for text in texts]
         known = self.words
-        new = list({w for pieces in cut for w in pieces if w not in known})
+        new = list(set().union(*cut).difference(known))
         if new:
             self._learn(new)
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
