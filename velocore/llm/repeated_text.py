@@ -129,7 +129,7 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, i
 
 
 #: A run of suffixes: for each its length, the prefix shared with the one before (both in one byte) and the other
-#: bytes, the bytes before it, and the document, hash of the text and place it comes from.
+#: bytes, the bytes before it, and the document, hash of the text and place it comes from.  Long parts are compressed.
 RUN_SCHEMA = "target int, sizes binary, shared binary, tails binary, before_sizes binary, befores binary, origins binary, spans binary"
 #: doc, text hash, start and end of a part to remove.
 SPAN = 4
@@ -179,10 +179,10 @@ def _coded(run: dict, spans: list[tuple]) -> dict[str, object]:
         "target": run["target"],
         "sizes": bytes(run["sizes"]),
         "shared": bytes(run["shared"]),
-        "tails": b"".join(run["tails"]),
+        "tails": zlib.compress(b"".join(run["tails"]), 1),
         "before_sizes": bytes(map(len, run["befores"])),
-        "befores": b"".join(run["befores"]),
-        "origins": np.array(run["origins"], np.int64).tobytes(),
+        "befores": zlib.compress(b"".join(run["befores"]), 1),
+        "origins": zlib.compress(np.array(run["origins"], np.int64).T.tobytes(), 1),
         "spans": np.array(spans, np.int64).tobytes(),
     }
 
@@ -197,6 +197,7 @@ def _suffixes(sizes: bytes, shared: bytes, tails: bytes) -> Iterator[tuple[bytes
 
 def find_repeats(runs: list[dict[str, bytes]]) -> np.ndarray:
     """Rows of ``SPAN`` integers: what is repeated around each suffix of the merged runs."""
+    runs = [r | {name: zlib.decompress(r[name]) for name in ("tails", "befores", "origins")} for r in runs]
     order = np.array(list(merge_runs([_suffixes(r["sizes"], r["shared"], r["tails"]) for r in runs])), np.int64).reshape(-1, 2)
     total = len(order)
     # Each run is in order already, so its rows follow one another in the merged order.
@@ -206,7 +207,7 @@ def find_repeats(runs: list[dict[str, bytes]]) -> np.ndarray:
     sizes = joined("sizes", np.uint8)[place].astype(np.int64)
     shared = order[:, 1]
     before_sizes = joined("before_sizes", np.uint8).astype(np.int64)
-    origins = joined("origins", np.int64).reshape(-1, 3)[place]
+    origins = np.concatenate([np.frombuffer(r["origins"], np.int64).reshape(3, -1) for r in runs], axis=1).T[place]
 
     # The bytes before each anchor, from the anchor backwards, as rows of a matrix.
     ends = np.cumsum(before_sizes)[place]
@@ -269,9 +270,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", HASHED):
-            of, places, hashes = anchors(batch["text"].to_pylist())
-            docs_here = batch["doc"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"gram": hashes, "doc": docs_here[of], "place": places})
+            of, places, grams = anchors(batch["text"].to_pylist())
+            docs_here = batch["doc"].to_numpy()[of]
+            # One of equal grams found together can speak for all; the others get numbers that spread them over all tasks.
+            _, first, same, counts = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
+            others = np.ones(len(grams), bool)
+            others[first] = False
+            grams = np.where(others, (docs_here * 31 + places) * -7046029254386353131, grams)
+            yield pa.RecordBatch.from_pydict({"gram": grams, "again": counts[same] > 1, "doc": docs_here, "place": places})
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None  # the gram and the row before, until it is known whether the gram comes again
@@ -280,14 +286,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if not len(grams):
                 continue
             same = np.diff(grams) == 0
-            again = np.r_[last == grams[0], same] | np.r_[same, False]
+            again = np.r_[last == grams[0], same] | np.r_[same, False] | batch["again"].to_numpy(zero_copy_only=False)
             if held is not None and last == grams[0]:
                 yield held
             yield batch.filter(pa.array(again)).select(["doc", "place"])
             last, held = grams[-1], None if again[-1] else batch.slice(len(grams) - 1).select(["doc", "place"])
 
     repeated = (
-        texts.mapInArrow(find_anchors, "gram long, doc long, place long")
+        texts.mapInArrow(find_anchors, "gram long, again boolean, doc long, place long")
         .repartition(n, "gram")
         .sortWithinPartitions("gram")
         .mapInArrow(keep_repeated, "doc long, place long")
