@@ -325,7 +325,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         texts.join(repeated, "doc")
         .select("doc", "text", "places")
         .mapInArrow(sort_suffixes, RUN_SCHEMA)
-        .repartition(n, "target")
+        .repartitionById(n, "target")
         .mapInArrow(merge, "doc long, of long, start long, end long")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("of", "start", "end")).alias("spans"))
