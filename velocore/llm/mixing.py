@@ -30,9 +30,9 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     total = int((sizes * counts).sum())
     if not 0 < budget < total:
         return counts if budget else np.zeros_like(counts)
-    taken = (counts * (budget / total)).astype(np.int64)
-    gap = budget - int((sizes * taken).sum())
     largest = int(sizes.max())
+    taken = (counts * (max(0, budget - 2 * largest) / total)).astype(np.int64)
+    gap = budget - int((sizes * taken).sum())
     for i in np.argsort(-sizes, kind="stable"):  # leave a gap of at most two documents
         more = min(int(counts[i] - taken[i]), max(0, gap - largest) // int(sizes[i]))
         taken[i] += more
