@@ -9,8 +9,9 @@ import os
 import tempfile
 
 from tests.rows import trip
+from velocore.sources.schema import FEED_COLUMNS
 from velocore.streaming import deliveries, event_time, lateness
-from velocore.streaming.source import read_feed_stream
+from velocore.streaming.source import read_feed_stream, rejected_feed_lines
 
 
 def _line(row):
@@ -58,18 +59,6 @@ def _windows(spark, out):
     )
 
 
-def test_event_time_windows_one_file_per_batch(spark):
-    base = _folders()
-    event_time.busy_stations_event_time(
-        read_feed_stream(spark, os.path.join(base, "feed"), 1),
-        os.path.join(base, "out"),
-        os.path.join(base, "ck"),
-    )
-    # [05:00, 06:00) closed with 8 departures; the late 01:10 rows never count;
-    # [03:00, 04:00) closed with 1 (below 8) and [09:00, 10:00) stays open.
-    assert _windows(spark, os.path.join(base, "out")) == [(5, "Alder", 8)]
-
-
 def test_event_time_windows_over_judged_rows_match(spark):
     base = _folders()
     lateness.judge_lateness(
@@ -98,8 +87,12 @@ def test_sessions_merge_touching_intervals_and_close_on_watermark(spark):
         trip(4, 8, "2024/01/01 12:00:00", "2024/01/01 12:10:00", 600, "Alder", "Birch"),
     ]
     land(os.path.join(base, "feed"), [("f1.csv", rows[:3], T0 + 8 * 3600), ("f2.csv", rows[3:], T0 + 13 * 3600)])
+    lateness.judge_lateness(
+        read_feed_stream(spark, os.path.join(base, "feed"), 2),
+        *(os.path.join(base, name) for name in ("kept", "late", "judge_ck")),
+    )
     event_time.bike_sessions_stream(
-        read_feed_stream(spark, os.path.join(base, "feed"), 1), os.path.join(base, "out"), os.path.join(base, "ck")
+        lateness.read_kept_stream(spark, os.path.join(base, "kept")), os.path.join(base, "out"), os.path.join(base, "ck")
     )
     got = sorted(
         (r["bike_id"], r["session_start"].strftime("%H:%M:%S"), r["session_end"].strftime("%H:%M:%S"), r["trips"])
@@ -120,3 +113,27 @@ def test_per_file_counts_do_not_depend_on_grouping(spark):
         )
         results.append(sorted(tuple(r) for r in deliveries.read_busy_stations(spark, out).collect()))
     assert results[0] == results[1] == [("feed_1.csv", "Alder", 8), ("feed_2.csv", "Alder", 9)]
+
+
+def test_no_delivery_is_lost_to_a_wrong_clock_or_a_line_that_does_not_fit(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    feed, out, ck = (os.path.join(base, name) for name in ("feed", "out", "ck"))
+    named = [trip(1, 7, "2024/01/01 05:00:00", "2024/01/01 05:10:00", 600, "Alder, North", "Birch")]
+    land(feed, [("future.csv", _at("05:10", 2), T0 + 20 * 365 * 86400)])
+    deliveries.stamp_feed_arrivals(read_feed_stream(spark, feed), out, ck)
+    land(feed, [("now.csv", _at("06:10", 3, first_id=10) + named, T0)])
+    deliveries.stamp_feed_arrivals(read_feed_stream(spark, feed), out, ck)
+    rows = deliveries.read_stamped(spark, out)
+    assert rows.columns == deliveries.read_stamped(spark, out).columns == [*FEED_COLUMNS, "processed_at"]
+    assert sorted((r["feed_file"], r["trip_id"]) for r in rows.collect()) == [("future.csv", 0), ("future.csv", 1), *(("now.csv", i) for i in (10, 11, 12))]
+    assert [r["reason"] for r in rejected_feed_lines(spark, feed).collect()] == ["field_count"]
+
+
+def test_a_retried_batch_of_judged_rows_is_seen_once(spark):
+    base = _folders()
+    kept, late = os.path.join(base, "kept"), os.path.join(base, "late")
+    for checkpoint in ("ck1", "ck2"):  # a lost checkpoint makes the stream judge its first batch again
+        lateness.judge_lateness(read_feed_stream(spark, os.path.join(base, "feed"), 3), kept, late, os.path.join(base, checkpoint))
+        event_time.busy_stations_event_time(lateness.read_kept_stream(spark, kept), os.path.join(base, "out"), os.path.join(base, "ck"))
+    assert _windows(spark, os.path.join(base, "out")) == [(5, "Alder", 8)]
+    assert lateness.read_late_rows(spark, late).count() == 9

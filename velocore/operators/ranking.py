@@ -30,8 +30,9 @@ def competition_rank(
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
 
+    # The split into ranges is sampled, so it is written down once before it is used twice.
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(num_ranges, order).withColumn("_range", F.spark_partition_id())
+    ranged = counts.repartitionByRange(num_ranges, order).withColumn("_range", F.spark_partition_id()).checkpoint()
     # Rows before each value inside its own range.
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
@@ -39,7 +40,7 @@ def competition_rank(
     totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", F.coalesce(F.sum("_range_n").over(earlier), F.lit(0)).alias("_offset"))
-    ranks = ranged.join(F.broadcast(offsets), "_range").select(
+    ranks = ranged.join(offsets, "_range").select(
         F.col(value).alias("_value"),
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(rank_col),
     )

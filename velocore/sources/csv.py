@@ -46,6 +46,7 @@ def parse_trip_lines(lines: DataFrame, text: str = "value") -> DataFrame:
         reason.alias("reason"),
         F.col(text).alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
 
 
@@ -60,38 +61,14 @@ def read_trip_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
 def load_trip_csv(
     spark: SparkSession, path: str, good_out: str, quarantine_out: str
 ) -> DataFrame:
-    """Load exports into a trip table and a quarantine table; returns the trip table.
-
-    Both outputs come from one scan of the text: the parsed lines are
-    written once, partitioned by whether they are good, and each table
-    reads its own partition back.
-    """
-    parsed = parse_trip_lines(spark.read.text(path)).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), "good").otherwise("quarantine")
-    )
-    parsed.write.mode("overwrite").partitionBy("verdict").parquet(good_out + "_parsed")
-    staged = spark.read.parquet(good_out + "_parsed")
-    staged.where(F.col("verdict") == "good").select(*[f.name for f in TRIP_SCHEMA.fields]).write.mode(
-        "overwrite"
-    ).parquet(good_out)
-    staged.where(F.col("verdict") == "quarantine").select("line", "source_file", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_out)
+    """Load exports into a trip table and a quarantine table; returns the trip table."""
+    good, quarantine = read_trip_csv(spark, path)
+    good.write.mode("overwrite").parquet(good_out)
+    quarantine.write.mode("overwrite").parquet(quarantine_out)
     return spark.read.schema(TRIP_SCHEMA).parquet(good_out)
 
 
 def write_trip_csv(trips: DataFrame, path: str) -> None:
-    """Write trips as headerless, unquoted lines of the sixteen fields, nulls empty.
-
-    Blanks around values are kept as they are (Spark's CSV writer trims
-    them unless told not to).
-    """
-    (
-        trips.select(*[f.name for f in TRIP_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """Write trips as headerless, unquoted lines of the sixteen fields, nulls empty."""
+    fields = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in TRIP_SCHEMA.fields]
+    trips.select(F.concat_ws(",", *fields).alias("value")).write.mode("overwrite").text(path)

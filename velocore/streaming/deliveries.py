@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from velocore.plans.feed import busy_stations_per_file
 from velocore.plans.fleet import bike_ride_totals
 from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA
-from velocore.streaming.source import run_until_idle
+from velocore.streaming.source import append_to_table, run
 
 
 def _overwrite_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -33,7 +34,7 @@ def _overwrite_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def busy_stations_stream(
-    feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, min_trips: int = 8
+    feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, min_trips: int = 8, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per delivered file, stations with at least ``min_trips`` departures.
 
@@ -51,7 +52,7 @@ def busy_stations_stream(
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return run_until_idle(writer)
+    return run(writer, trigger)
 
 
 BUSY_SCHEMA = "feed_file string, start_station_name string, num_departures long, batch long"
@@ -84,49 +85,35 @@ def read_processing_time(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_stamped(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA.add("processed_at", "timestamp")).parquet(out_dir)
+    return spark.read.schema(StructType([*FEED_SCHEMA.fields]).add("processed_at", "timestamp")).parquet(out_dir)
 
 
-def ingest_trip_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def ingest_trip_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Land every feed row once in a Parquet table, all eighteen columns unchanged.
 
     The file sink records each committed batch in its own log, and readers
     of the folder only see committed files, so stops and restarts neither
     lose nor repeat rows.
     """
-    writer = (
-        feed_stream.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    return append_to_table(feed_stream, out_dir, checkpoint_dir, trigger)
 
 
 def read_landed_feed(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(out_dir).select(*FEED_COLUMNS)
 
 
-def dedupe_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def dedupe_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the first delivered row of each trip_id; later copies and corrections are dropped.
 
     ``dropDuplicates`` keeps every trip_id seen in the state store, so a
     resend or a correction days later is still recognized.  Read the feed
     one file per trigger so that the first file holding a trip wins.
     """
-    writer = (
-        feed_stream.dropDuplicates(["trip_id"])
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    return append_to_table(feed_stream.dropDuplicates(["trip_id"]), out_dir, checkpoint_dir, trigger)
 
 
 def departures_running_total_stream(
-    feed_stream: DataFrame, out_dir: str, checkpoint_dir: str
-) -> StreamingQuery:
+    feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuously updated departures per start station (null name a group).
 
     A streaming aggregation keeps one running count per station in the
@@ -144,28 +131,21 @@ def departures_running_total_stream(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return run_until_idle(writer)
+    return run(writer, trigger)
 
 
-def stamp_feed_arrivals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def stamp_feed_arrivals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Stamp every arriving row with the processing clock of the micro-batch that read it.
 
     ``current_timestamp`` is fixed once per micro-batch, so all rows read
     together share one stamp.
     """
     stamped = feed_stream.withColumn("processed_at", F.current_timestamp())
-    writer = (
-        stamped.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    return append_to_table(stamped, out_dir, checkpoint_dir, trigger)
 
 
 def feed_with_bike_history(
-    feed_stream: DataFrame, trips: DataFrame, out_dir: str, checkpoint_dir: str
-) -> StreamingQuery:
+    feed_stream: DataFrame, trips: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Enrich each arriving feed row with its bike's historical ride time and trip count.
 
     A stream-static left join: the history side is the per-bike totals of
@@ -178,14 +158,7 @@ def feed_with_bike_history(
         F.col("numTrips").alias("history_trips"),
     )
     enriched = feed_stream.select("trip_id", "feed_file", "bike_id").join(history, "bike_id", "left")
-    writer = (
-        enriched.select("trip_id", "feed_file", "bike_id", "history_total_time", "history_trips")
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    return append_to_table(enriched.select("trip_id", "feed_file", "bike_id", "history_total_time", "history_trips"), out_dir, checkpoint_dir, trigger)
 
 
 def busy_stations_processing_time(
@@ -195,6 +168,7 @@ def busy_stations_processing_time(
     min_trips: int = 8,
     window: str = "5 seconds",
     delay: str = "5 seconds",
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Busy stations per window of the processing clock.
 
@@ -214,10 +188,4 @@ def busy_stations_processing_time(
         "start_station_name",
         "num_departures",
     )
-    writer = (
-        busy.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    return append_to_table(busy, out_dir, checkpoint_dir, trigger)

@@ -1,184 +1,82 @@
 """Event-time stream jobs: busy stations per hour, sliding departures, bike sessions.
 
-Event time is the parsed trip start.  A row is late when its event time is
-earlier than the watermark its file found on landing: the greatest event time
-of all earlier files, minus the allowed delay.  Windows and sessions are
-emitted once, when the watermark passes their end.
-
-Spark's built-in late-row filter for stateful operators uses the watermark of
-the *previous* micro-batch (so that chained operators see consistent input),
-which would count rows that arrive one file after the watermark passed them.
-These jobs therefore keep their own per-key state with
-``applyInPandasWithState`` and judge lateness against the watermark of the
-current micro-batch.  That is exact when each micro-batch holds one file.
-To take many files per micro-batch, feed them the kept rows of
-``velocore.streaming.lateness.judge_lateness`` instead: those rows are already
-judged file by file, and none of them is below any watermark these jobs can
-reach.  The Spark watermark is declared one millisecond looser than the delay
-so its own filter only drops rows that are late by this rule too; trip times
-have whole seconds, so the millisecond never changes a verdict.
+Event time is the parsed trip start.  The jobs read the kept rows of
+``velocore.streaming.lateness``, which has judged each file's late rows against
+the files before it, so any number of files can share a micro-batch.  No kept
+row is below a watermark that Spark can have reached here.  Windows and sessions
+are emitted once, when the watermark passes their end.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from velocore.functions.times import trip_time
-from velocore.streaming.source import run_until_idle
+from velocore.streaming.source import append_to_table
 
-DELAY_MS = 2 * 3600 * 1000
-HOUR_MS = 3600 * 1000
+DELAY = "2 hours"
 
 
-def with_event_time(feed_stream: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Rows with a parseable start, with ``event_time`` (watermarked one ms looser than
-    the delay) and ``event_ms``, the same instant in epoch milliseconds for the
-    pandas state functions, so they never depend on the session time zone."""
-    timed = (
-        feed_stream.withColumn("event_time", trip_time("start_time"))
-        .where(F.col("event_time").isNotNull())
-        .withColumn("event_ms", F.unix_millis("event_time"))
+def _departures(kept: DataFrame, window: Column, delay: str, count: str) -> DataFrame:
+    return (
+        kept.withWatermark("event_time", delay)
+        .groupBy(window.alias("window"), "start_station_name")
+        .agg(F.count(F.lit(1)).alias(count))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "start_station_name", count)
     )
-    return timed.withWatermark("event_time", f"{delay_ms + 1} milliseconds")
-
-
-def _watermark_ms(state: GroupState) -> int:
-    """The watermark of the current micro-batch under the exact delay (0 before the first)."""
-    declared = state.getCurrentWatermarkMs()
-    return declared + 1 if declared > 0 else 0
-
-
-def _event_ms(pdf: pd.DataFrame) -> np.ndarray:
-    return pdf["event_ms"].to_numpy(dtype="int64")
-
-
-def _to_ts(ms) -> pd.Series:
-    return pd.to_datetime(pd.Series(ms, dtype="int64"), unit="ms", utc=True)
-
-
-# ---------------------------------------------------------------- windows
-
-
-def _window_counter(length_ms: int, slide_ms: int, min_trips: int):
-    """The per-station state function for (possibly sliding) window counts.
 
-    State is the open windows of one station as parallel arrays of window
-    starts and counts.  New rows are filtered against the current watermark,
-    assigned to every window containing them and counted; windows whose end
-    the watermark has reached are emitted (when busy enough) and forgotten.
-    The state timeout is set just below the earliest open window's end, so
-    an idle station's windows still close on time.
-    """
-    per_row = length_ms // slide_ms
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        station = key[0]
-        wm = _watermark_ms(state)
-        if state.exists:
-            starts, counts = state.get
-            open_windows = dict(zip(starts, counts))
-        else:
-            open_windows = {}
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                t = _event_ms(pdf)
-                t = t[t >= wm]
-                if t.size == 0:
-                    continue
-                last_start = (t // slide_ms) * slide_ms
-                for k in range(per_row):
-                    starts_k, n_k = np.unique(last_start - k * slide_ms, return_counts=True)
-                    for s, n in zip(starts_k.tolist(), n_k.tolist()):
-                        open_windows[s] = open_windows.get(s, 0) + n
-        closed = sorted(s for s in open_windows if s + length_ms <= wm)
-        emit = [(s, open_windows.pop(s)) for s in closed]
-        emit = [(s, n) for s, n in emit if n >= min_trips]
-        if open_windows:
-            starts = sorted(open_windows)
-            state.update((starts, [open_windows[s] for s in starts]))
-            state.setTimeoutTimestamp(starts[0] + length_ms - 2)
-        elif state.exists:
-            state.remove()
-        if emit:
-            s = np.array([e[0] for e in emit], dtype="int64")
-            yield pd.DataFrame(
-                {
-                    "window_start": _to_ts(s),
-                    "window_end": _to_ts(s + length_ms),
-                    "start_station_name": [station] * len(emit),
-                    "count": np.array([e[1] for e in emit], dtype="int64"),
-                }
-            )
-
-    return fn
 
-
-def _window_counts_query(
-    feed_stream: DataFrame,
+def busy_stations_event_time(
+    kept: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    count_col: str,
-    length_ms: int,
-    slide_ms: int,
-    min_trips: int,
-    delay_ms: int,
+    min_trips: int = 8,
+    window: str = "1 hour",
+    delay: str = DELAY,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    rows = with_event_time(feed_stream, delay_ms).select("start_station_name", "event_time", "event_ms")
-    counted = rows.groupBy("start_station_name").applyInPandasWithState(
-        _window_counter(length_ms, slide_ms, min_trips),
-        outputStructType=(
-            "window_start timestamp, window_end timestamp, start_station_name string, count long"
-        ),
-        stateStructType="starts array<long>, counts array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        counted.withColumnRenamed("count", count_col)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)
+    """Stations with at least ``min_trips`` departures per hour of trip start time."""
+    counts = _departures(kept, F.window("event_time", window), delay, "num_departures")
+    return append_to_table(counts.where(F.col("num_departures") >= min_trips), out_dir, checkpoint_dir, trigger)
 
 
-def busy_stations_event_time(
-    feed_stream: DataFrame,
+def sliding_departures_stream(
+    kept: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    min_trips: int = 8,
-    window_ms: int = HOUR_MS,
-    delay_ms: int = DELAY_MS,
+    window: str = "1 hour",
+    slide: str = "15 minutes",
+    delay: str = DELAY,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stations with at least ``min_trips`` departures per hour of trip start time.
-
-    Late rows are not counted; each window is written once, after it closes.
-    """
-    return _window_counts_query(
-        feed_stream, out_dir, checkpoint_dir, "num_departures", window_ms, window_ms, min_trips, delay_ms
-    )
+    """Departures per station over one-hour windows sliding every fifteen minutes."""
+    counts = _departures(kept, F.window("event_time", window, slide), delay, "departures")
+    return append_to_table(counts, out_dir, checkpoint_dir, trigger)
 
 
-def sliding_departures_stream(
-    feed_stream: DataFrame,
+def bike_sessions_stream(
+    kept: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    window_ms: int = HOUR_MS,
-    slide_ms: int = 15 * 60 * 1000,
-    delay_ms: int = DELAY_MS,
+    gap: str = "30 minutes",
+    delay: str = DELAY,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Departures per station over one-hour windows sliding every fifteen minutes."""
-    return _window_counts_query(
-        feed_stream, out_dir, checkpoint_dir, "departures", window_ms, slide_ms, 1, delay_ms
+    """Per-bike usage sessions that close after ``gap`` without a new trip start.
+
+    A trip that starts just as a session ends still joins it.  So a session is
+    final only once the watermark is past its end; the extra millisecond of delay
+    says so, as trip times have whole seconds.
+    """
+    sessions = (
+        kept.where(F.col("bike_id").isNotNull())
+        .withWatermark("event_time", f"{delay} 1 millisecond")
+        .groupBy("bike_id", F.session_window("event_time", gap).alias("session"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .select("bike_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "trips")
     )
+    return append_to_table(sessions, out_dir, checkpoint_dir, trigger)
 
 
 def read_window_counts(spark: SparkSession, out_dir: str, count_col: str = "num_departures") -> DataFrame:
@@ -189,82 +87,7 @@ def read_window_counts(spark: SparkSession, out_dir: str, count_col: str = "num_
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions emitted so far by ``bike_sessions_stream``."""
     return spark.read.schema(
         "bike_id int, session_start timestamp, session_end timestamp, trips long"
     ).parquet(out_dir)
-
-
-# ---------------------------------------------------------------- sessions
-
-
-def _session_builder(gap_ms: int):
-    """The per-bike state function for usage sessions.
-
-    Each kept row opens the interval [t, t + gap); intervals that overlap or
-    touch merge into one session.  State is the bike's open sessions as
-    parallel arrays (start, end, trips).  A session is emitted once the
-    watermark reaches its end, since no row that is not late can extend it.
-    """
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bike = key[0]
-        wm = _watermark_ms(state)
-        sessions = [list(x) for x in zip(*state.get)] if state.exists else []
-        if not state.hasTimedOut:
-            fresh = []
-            for pdf in pdfs:
-                t = _event_ms(pdf)
-                t = t[t >= wm]
-                fresh.extend((int(x), int(x) + gap_ms, 1) for x in t.tolist())
-            if fresh:
-                merged = []
-                for s, e, n in sorted([tuple(x) for x in sessions] + fresh):
-                    if merged and s <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], e)
-                        merged[-1][2] += n
-                    else:
-                        merged.append([s, e, n])
-                sessions = merged
-        emit = [x for x in sessions if x[1] <= wm]
-        sessions = [x for x in sessions if x[1] > wm]
-        if sessions:
-            state.update(tuple(list(col) for col in zip(*sessions)))
-            state.setTimeoutTimestamp(min(x[1] for x in sessions) - 2)
-        elif state.exists:
-            state.remove()
-        if emit:
-            yield pd.DataFrame(
-                {
-                    "bike_id": np.full(len(emit), bike, dtype="int32"),
-                    "session_start": _to_ts([x[0] for x in emit]),
-                    "session_end": _to_ts([x[1] for x in emit]),
-                    "trips": np.array([x[2] for x in emit], dtype="int64"),
-                }
-            )
-
-    return fn
-
-
-def bike_sessions_stream(
-    feed_stream: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    gap_ms: int = 30 * 60 * 1000,
-    delay_ms: int = DELAY_MS,
-) -> StreamingQuery:
-    """Per-bike usage sessions that close after ``gap_ms`` without a new trip start."""
-    rows = with_event_time(feed_stream, delay_ms).where(F.col("bike_id").isNotNull())
-    sessions = rows.select("bike_id", "event_time", "event_ms").groupBy("bike_id").applyInPandasWithState(
-        _session_builder(gap_ms),
-        outputStructType="bike_id int, session_start timestamp, session_end timestamp, trips long",
-        stateStructType="starts array<long>, ends array<long>, trips array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        sessions.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run_until_idle(writer)

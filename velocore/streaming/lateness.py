@@ -8,8 +8,9 @@ files) it computes each file's watermark from the greatest event time of all
 earlier micro-batches (kept in a small progress table, one row per
 micro-batch) and of the earlier files in the same micro-batch, then writes the
 kept rows and the late rows to two tables, each micro-batch as its own
-partition.  Writes overwrite their partition, so a retried micro-batch
-replaces its first attempt.
+partition.  The kept rows are written aside and moved into place last.  So a
+reader sees a micro-batch whole or not at all, and a retry of one that is in
+place does nothing.
 
 Downstream event-time jobs stream the kept table: every kept row is at or
 after its own file's watermark, which is at least the watermark any later
@@ -23,15 +24,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from velocore.functions.times import trip_time
 from velocore.sources.schema import FEED_SCHEMA
-from velocore.streaming.source import run_until_idle
+from velocore.streaming.source import ANY_AGE, run
 
 DELAY_SECONDS = 2 * 3600
 PROGRESS = "_progress"
 
-KEPT_SCHEMA = FEED_SCHEMA.add("event_time", "timestamp").add("watermark", "timestamp").add("batch", "long")
+KEPT_SCHEMA = (
+    StructType([*FEED_SCHEMA.fields]).add("event_time", "timestamp").add("watermark", "timestamp").add("batch", "long")
+)
 
 
 def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
@@ -61,6 +65,9 @@ def judge_lateness(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        in_place, aside = f"{kept_dir}/batch={batch_id}", f"{kept_dir}/_new/{batch_id}"
+        if _exists(spark, in_place):
+            return
         timed = batch.withColumn("event_time", trip_time("start_time")).persist()
         try:
             prior = (
@@ -81,32 +88,38 @@ def judge_lateness(
             marks = per_file.select(
                 "feed_file", (seen - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")
             )
-            judged = timed.where(F.col("event_time").isNotNull()).join(F.broadcast(marks), "feed_file")
+            judged = timed.where(F.col("event_time").isNotNull()).join(marks, "feed_file")
             is_late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
-            _overwrite(judged.where(~is_late), kept_dir, batch_id)
             _overwrite(judged.where(is_late), late_dir, batch_id)
             batch_max = per_file.agg(F.max("_max")).first()[0]
             newest = max([t for t in (prior, batch_max) if t is not None], default=None)
             _overwrite(
                 spark.createDataFrame([(newest,)], "max_event timestamp"), progress_dir, batch_id
             )
+            judged.where(~is_late).write.mode("overwrite").parquet(aside)
+            fs, path = _file_system(spark, aside)
+            if not fs.rename(path, _file_system(spark, in_place)[1]):
+                raise OSError(f"could not move {aside} to {in_place}")
         finally:
             timed.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_dir)
-    return run_until_idle(writer)
+    return run(writer)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
 def read_kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:
     """The kept rows as a stream, all new partitions per micro-batch."""
-    return spark.readStream.schema(KEPT_SCHEMA).parquet(kept_dir)
+    return spark.readStream.schema(KEPT_SCHEMA).option("maxFileAge", ANY_AGE).parquet(kept_dir)
 
 
 def read_late_rows(spark: SparkSession, late_dir: str) -> DataFrame:

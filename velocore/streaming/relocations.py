@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velocore.sources.schema import FEED_SCHEMA
-from velocore.streaming.source import run_until_idle
+from velocore.streaming.source import ANY_AGE, run
 
 _FIELDS = ["start_time", "trip_id", "start_station_name", "stop_station_name", "stop_time"]
 
@@ -108,6 +108,7 @@ def feed_relocations_stream(
     """Maintain the change log of fleet relocations from the de-duplicated feed table."""
     rows = (
         spark.readStream.schema(FEED_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
         .parquet(first_rows_dir)
         .where(F.col("bike_id").isNotNull())
         .select("bike_id", *_FIELDS)
@@ -125,7 +126,7 @@ def feed_relocations_stream(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return run_until_idle(writer)
+    return run(writer)
 
 
 def read_relocations(spark: SparkSession, out_dir: str) -> DataFrame:
