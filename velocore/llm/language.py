@@ -113,10 +113,17 @@ def train_network(labelled: DataFrame) -> Network | None:
     each language, chosen by a hash of their ids.
     """
     content = F.col("text").cast("binary")
+    labelled = labelled.where("lang IS NOT NULL AND length(text) > 0").select(
+        "doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("draw")
+    )
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
+    if not sizes:
+        return None
+    # Twice as many as needed pass the first choice, however many there are; the second is exact.
+    few = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, 2 * DOCUMENTS / n) * (1 << 40)))))
     chosen = Window.partitionBy("lang").orderBy("draw", "doc_id")
     rows = (
-        labelled.where("lang IS NOT NULL AND length(text) > 0")
-        .select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("draw"))
+        labelled.where(F.col("draw") < few[F.col("lang")])
         .withColumn("place", F.row_number().over(chosen))
         .where(F.col("place") <= DOCUMENTS)
         .withColumn("i", F.explode(F.array(*map(F.lit, range(WINDOWS)))))
@@ -125,8 +132,6 @@ def train_network(labelled: DataFrame) -> Network | None:
         .toPandas()
         .sort_values(["lang", "draw", "i"])
     )
-    if rows.empty:
-        return None
     languages = sorted(rows["lang"].unique())
     windows = windows_of([bytes(w) for w in rows["window"]])[0]
     return Network.train(windows, np.searchsorted(languages, rows["lang"]), languages)
