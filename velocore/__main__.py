@@ -7,6 +7,12 @@
 is passed to the job (integers and decimals are converted).  Jobs that keep
 files of their own put them under ``--work`` (default: the session's
 ``spark.checkpoint.dir``), which must be a folder every executor can reach.
+With ``--csv`` the trips come from a folder of CSV exports instead of ``--tables``.
+
+    python -m velocore busy_stations_stream --feed /landing --checkpoint /state/busy --out /results/busy
+
+A stream job reads the files landed in ``--feed`` and stops when it has read all;
+with ``--every "15 seconds"`` it goes on and looks for new files at that interval.
 """
 
 from __future__ import annotations
@@ -16,7 +22,20 @@ import inspect
 
 from velocore import jobs
 from velocore.session import build_session, ship_package
-from velocore.sources.sinks import write_result
+from velocore.sources.csv import load_trip_csv
+from velocore.sources.sinks import work_dir, write_result
+from velocore.sources.tables import table_path
+from velocore.streaming import deliveries
+from velocore.streaming.source import read_feed_stream
+
+STREAMS = {
+    "busy_stations_stream": deliveries.busy_stations_stream,
+    "busy_stations_processing_time": deliveries.busy_stations_processing_time,
+    "ingest_trip_feed_stream": deliveries.ingest_trip_feed_stream,
+    "dedupe_feed_stream": deliveries.dedupe_feed_stream,
+    "departures_running_total_stream": deliveries.departures_running_total_stream,
+    "stamp_feed_arrivals": deliveries.stamp_feed_arrivals,
+}
 
 
 def _value(text: str):
@@ -39,22 +58,38 @@ def available_jobs() -> dict:
 def main(argv=None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m velocore", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("--tables", required=True)
+    parser.add_argument("job", choices=sorted([*registry, *STREAMS]))
+    parser.add_argument("--tables")
+    parser.add_argument("--csv")
+    parser.add_argument("--feed")
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--every")
     parser.add_argument("--out", required=True)
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--work", default=None)
     parser.add_argument("--master", default=None)
     parser.add_argument("--param", action="append", default=[])
     args = parser.parse_args(argv)
+    if args.job in STREAMS and not (args.feed and args.checkpoint):
+        parser.error("a stream job needs --feed and --checkpoint")
+    if args.job not in STREAMS and not (args.tables or args.csv):
+        parser.error("a job needs --tables or --csv")
 
     spark = build_session(f"velocore-{args.job}", args.master)
     if args.work and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.work)
     ship_package(spark)
-    params = dict(p.split("=", 1) for p in args.param)
-    result = registry[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
-    write_result(result, args.out, args.format)
+    params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
+    if args.job in STREAMS:
+        trigger = {"processingTime": args.every} if args.every else None
+        feed = read_feed_stream(spark, args.feed)
+        STREAMS[args.job](feed, args.out, args.checkpoint, trigger=trigger, **params).awaitTermination()
+    else:
+        tables = args.tables
+        if args.csv:
+            tables = work_dir(spark, "tables")
+            load_trip_csv(spark, args.csv, table_path(tables, "trips"), table_path(tables, "rejected_lines"))
+        write_result(registry[args.job](spark, tables, **params), args.out, args.format)
     spark.stop()
 
 
