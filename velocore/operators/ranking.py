@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velocore.sources.sinks import shared_root
+
 
 def competition_rank(
     df: DataFrame,
@@ -30,6 +32,7 @@ def competition_rank(
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
 
+    shared_root(spark)
     # The split into ranges is sampled, so it is written down once before it is used twice.
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(num_ranges, order).withColumn("_range", F.spark_partition_id()).checkpoint()
