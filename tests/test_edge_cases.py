@@ -114,3 +114,14 @@ def test_dedupe_is_idempotent_and_keeps_near_copies(spark):
     once = quality.dedupe_trips(frame(spark, [a, a, b]))
     assert once.count() == 2
     assert quality.dedupe_trips(once).count() == 2
+
+
+def test_a_stop_time_centuries_ahead_costs_no_more_than_any_other(spark):
+    trips = [
+        trip(1, 1, "08:50:00", "10:10:00", 4800, "Alder", "Birch"),
+        trip(2, 1, "10:20:00", "10:30:00", 600, "Birch", "Alder"),
+        trip(3, 2, "10:00:00", "2400/01/01 00:00:00", 60, "Alder", "Birch"),
+    ]
+    found = fleet.fleet_in_use_by_hour(frame(spark, trips))
+    first = [(r["hour"].hour, r["bikes_in_use"], r["seconds_in_use"]) for r in found.orderBy("hour").take(4)]
+    assert first == [(8, 1, 600), (9, 1, 3600), (10, 2, 600 + 600 + 3600), (11, 1, 3600)]

@@ -1,14 +1,14 @@
 """Comparing result tables on Spark: positional diffs and multiset diffs.
 
-Results are tables, not text files, so comparisons are joins: a positional
+Results are tables, not text files: a positional
 comparison is a full outer join on an explicit position column (a table has no
-row order of its own), and a comparison that ignores order is a full outer join
-of per-row counts.
+row order of its own), and a comparison that ignores order adds up the copies of
+each row, those of one side as minus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,30 +36,13 @@ def positional_diff(
     return paired.where(differs).select(*keys, F.col("_e"), F.col("_a"), change.alias("change"))
 
 
-def multiset_diff(
-    expected: DataFrame,
-    actual: DataFrame,
-    group: list[str],
-    row: list[str],
-) -> DataFrame:
-    """Surplus copies between two multisets of ``row`` values within each ``group``.
+def surplus_copies(rows: DataFrame, columns: list[str], copies: Column) -> DataFrame:
+    """Rows of ``columns`` whose ``copies`` (1 if expected, -1 if found) do not add up to zero.
 
-    Copies are counted on each side first (a combinable aggregation), so
-    only one row per distinct value travels to the join, however many
-    copies there are.  Each surplus copy comes back as its own row, with
-    ``change`` = ``missing`` (only in expected) or ``extra`` (only in actual).
+    One aggregation that combines map-side, however many copies there are.
+    Each surplus copy comes back as its own row, with ``change`` = ``missing``
+    (more expected) or ``extra`` (more found).
     """
-    cols = group + row
-    e = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("_ne"))
-    a = actual.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na")).select(
-        *[F.col(c).alias(f"_a_{c}") for c in cols], "_na"
-    )
-    on = [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in cols]
-    joined = e.join(a, on, "full").select(
-        *[F.coalesce(F.col(c), F.col(f"_a_{c}")).alias(c) for c in cols],
-        (F.coalesce(F.col("_ne"), F.lit(0)) - F.coalesce(F.col("_na"), F.lit(0))).alias("_surplus"),
-    )
-    surplus = joined.where(F.col("_surplus") != 0)
+    surplus = rows.groupBy(*columns).agg(F.sum(copies).alias("_surplus")).where(F.col("_surplus") != 0)
     change = F.when(F.col("_surplus") > 0, F.lit("missing")).otherwise(F.lit("extra"))
-    copies = F.array_repeat(change, F.abs(F.col("_surplus")).cast("int"))
-    return surplus.select(*cols, F.explode(copies).alias("change"))
+    return surplus.select(*columns, F.explode(F.array_repeat(change, F.abs("_surplus").cast("int"))).alias("change"))

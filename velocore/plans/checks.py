@@ -9,11 +9,11 @@ on Spark, one run per key, so a failing run never stops the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocore.functions.text import normalize_line
-from velocore.operators.compare import multiset_diff, positional_diff
+from velocore.operators.compare import positional_diff, surplus_copies
 
 EXPECTED, SUBMITTED = "expected", "submitted"
 
@@ -195,21 +195,15 @@ FROM r
 """
 
 
-def _normalized_batches(stream_outputs: DataFrame):
-    compact = compact_stream_batches(stream_outputs).withColumn(
-        "start_station_name", normalize_line("start_station_name")
-    )
-    expected = compact.where(F.col("side") == EXPECTED)
-    submitted = compact.where(F.col("side") == SUBMITTED)
-    return compact, expected, submitted
+def _side_sign() -> Column:
+    """1 for a row of the expected transcript, -1 for one of the submitted."""
+    return F.when(F.col("side") == EXPECTED, 1).when(F.col("side") == SUBMITTED, -1)
 
 
 def diff_stream_batches(stream_outputs: DataFrame) -> DataFrame:
     """Rows by which a submitted transcript differs from the expected one, batch by batch."""
-    _, expected, submitted = _normalized_batches(stream_outputs)
-    return multiset_diff(
-        expected, submitted, ["run_id", "batch_id"], ["start_station_name", "num_departures"]
-    )
+    rows = compact_stream_batches(stream_outputs).withColumn("start_station_name", normalize_line("start_station_name"))
+    return surplus_copies(rows, ["run_id", "batch_id", "start_station_name", "num_departures"], _side_sign())
 
 
 _STREAM_DIFF_CTE = _STREAM_CTE + f"""
@@ -235,25 +229,23 @@ def check_stream_results(stream_outputs: DataFrame) -> DataFrame:
 
     Empty batches, batch numbering and row order inside a batch are ignored;
     names are compared after removing white space around them and blanks.
+    Equal rows of both sides cancel out in one aggregation.
     """
-    compact, expected, submitted = _normalized_batches(stream_outputs)
-    runs = stream_outputs.select("run_id").distinct()
-    counts = compact.groupBy("run_id").agg(
-        F.count_distinct(F.when(F.col("side") == EXPECTED, F.col("batch_id"))).alias("expected_batches"),
-        F.count_distinct(F.when(F.col("side") == SUBMITTED, F.col("batch_id"))).alias("submitted_batches"),
+    rows = compact_stream_batches(stream_outputs)
+    batches = lambda side: F.max(F.when(F.col("side") == side, F.col("batch_id") + 1))
+    per_row = rows.groupBy(
+        "run_id", "batch_id", normalize_line("start_station_name").alias("name"), "num_departures"
+    ).agg(F.sum(_side_sign()).alias("surplus"), batches(EXPECTED).alias("expected"), batches(SUBMITTED).alias("submitted"))
+    found = per_row.groupBy("run_id").agg(
+        F.max("expected").alias("expected"), F.max("submitted").alias("submitted"), F.max(F.abs("surplus")).alias("surplus")
     )
-    failing = multiset_diff(
-        expected, submitted, ["run_id", "batch_id"], ["start_station_name", "num_departures"]
-    ).select("run_id").distinct().withColumn("_differs", F.lit(True))
-    verdict = runs.join(counts, "run_id", "left").join(failing, "run_id", "left")
-    return verdict.select(
+    # Runs that printed nothing but batch markers are judged too.
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return stream_outputs.select("run_id").distinct().join(found, "run_id", "left").select(
         "run_id",
-        F.coalesce("expected_batches", F.lit(0)).alias("expected_batches"),
-        F.coalesce("submitted_batches", F.lit(0)).alias("submitted_batches"),
-        (
-            (F.coalesce("expected_batches", F.lit(0)) == F.coalesce("submitted_batches", F.lit(0)))
-            & F.col("_differs").isNull()
-        ).alias("passed"),
+        count("expected").alias("expected_batches"),
+        count("submitted").alias("submitted_batches"),
+        ((count("expected") == count("submitted")) & (count("surplus") == 0)).alias("passed"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from velocore.functions.times import epoch_seconds, ride_date
@@ -294,6 +294,18 @@ FROM p WHERE prev_e IS NOT NULL AND s < prev_e
 """
 
 
+def _with_session(spans: DataFrame, order: WindowSpec, gap: int) -> DataFrame:
+    """Number the sessions that ``spans`` (s, e) form in ``order``.
+
+    The number counts all peers of a row, so every copy of a repeated trip lands
+    in the same session whichever copy opens it.
+    """
+    latest = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(latest.isNull() | (F.col("s") > latest + F.lit(gap)), 1).otherwise(0)
+    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.withColumn("opens", opens).withColumn("session", F.sum("opens").over(so_far)).drop("opens")
+
+
 def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
     """Usage sessions per bike: trips separated by more than ``gap`` seconds of rest.
 
@@ -303,57 +315,24 @@ def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
     maximum within the current session, so the rule needs no sequential
     state: a running max, a flag and a running count of flags.
 
-    Both running values are computed per (bike, day) and carried across
-    days from a small per-day summary (the day's latest stop and number of
-    session starts), so a bike with a huge history is never one window.
+    Sessions are first formed within each (bike, day), then joined across days
+    by the same rule.  Few sessions fit into a day, so a bike with a huge
+    history is never one big window.
     """
     rows = timed_rows(trips).select(
         BIKE,
         "trip_id",
         F.unix_seconds("start_ts").alias("s"),
         F.unix_seconds("stop_ts").alias("e"),
-    ).withColumn("_day", F.floor(F.col("s") / BUCKET_SECONDS))
-    in_day = Window.partitionBy(BIKE, "_day").orderBy("s", "trip_id", F.col("e").asc_nulls_first())
-    before_day = Window.partitionBy(BIKE).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-
-    # Pass 1 over each (bike, day): running latest stop inside the day.  The
-    # latest stop of earlier days comes from one summary row per day.
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = (
-        rows.withColumn("_in_day", F.max("e").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_day_max", F.max("e").over(whole_day))
-        .withColumn("_day_first", F.row_number().over(in_day) == 1)
-    )
-    carry_stop = within.where("_day_first").select(
-        BIKE, "_day", F.max("_day_max").over(before_day).alias("_carry_stop")
-    )
-    flagged = (
-        within.join(carry_stop, [BIKE, "_day"])
-        .withColumn("latest_stop", F.greatest("_in_day", "_carry_stop"))
-        .withColumn(
-            "opens",
-            F.when(
-                F.col("latest_stop").isNull() | (F.col("s") > F.col("latest_stop") + F.lit(gap)), 1
-            ).otherwise(0),
-        )
-    )
-    # Pass 2: session number = sessions opened on earlier days + opened so far today.
-    # A range frame counts all peers (exact repeats tie in the order), so
-    # every copy of a repeated trip lands in the same session whichever copy
-    # carries the opening flag.
-    counted = flagged.withColumn(
-        "_opens_in_day",
-        F.sum("opens").over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).withColumn("_day_opens", F.sum("opens").over(whole_day))
-    carry_opens = counted.where("_day_first").select(
-        BIKE, "_day", F.coalesce(F.sum("_day_opens").over(before_day), F.lit(0)).alias("_carry_opens")
-    )
-    numbered = counted.join(carry_opens, [BIKE, "_day"]).withColumn(
-        "session", F.col("_carry_opens") + F.col("_opens_in_day")
-    )
-    sessions = numbered.groupBy(BIKE, "session").agg(
+    ).withColumn("day", F.floor(F.col("s") / BUCKET_SECONDS))
+    in_day = Window.partitionBy(BIKE, "day").orderBy("s", "trip_id", F.col("e").asc_nulls_first())
+    parts = _with_session(rows, in_day, gap).groupBy(BIKE, "day", "session").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("trips")
     )
+    joined = _with_session(parts.withColumnRenamed("session", "part"), Window.partitionBy(BIKE).orderBy("day", "part"), gap)
+    sessions = joined.groupBy(BIKE, "session").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("trips").alias("trips")
+    )
     return sessions.select(
         BIKE,
         F.timestamp_seconds("s").alias("session_start"),
@@ -386,24 +365,54 @@ FROM n GROUP BY bike_id, session
 def fleet_in_use_by_hour(trips: DataFrame) -> DataFrame:
     """Per clock hour: bikes in use, seconds ridden in that hour, and the fleet's share in use.
 
-    Each trip with a bike and a positive span is split into the clock hours
-    it overlaps (a trip of up to a day spans at most 25 hours), so the work
-    grows with trips, not with pairs of trips.  The share is seconds ridden
-    over one hour of every bike the history has seen, a single number from
-    one aggregation.
+    A trip only counts at the hours where it begins and ends: it adds to the
+    seconds ridden per hour at the one and takes away at the other, and a
+    running sum over the hours gives the total in each.  Bikes are counted the
+    same way, from the hours that each bike's trips cover without a break.  So
+    a wrong stop time centuries ahead costs no more than any other.  The share is
+    seconds ridden over one hour of every bike the history has seen.
     """
     rows = trips.select(
         BIKE, epoch_seconds("start_time").alias("s"), epoch_seconds("stop_time").alias("e")
     ).where(F.col(BIKE).isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s")))
-    hours = rows.select(
-        BIKE, "s", "e", F.explode(F.sequence(F.floor(F.col("s") / 3600), F.floor((F.col("e") - 1) / 3600))).alias("h")
+    hours = rows.withColumns({"first": F.floor(F.col("s") / 3600), "last": F.floor((F.col("e") - 1) / 3600)})
+
+    # Changes in seconds ridden per hour: up to the full 3600 in the hour after
+    # the first, and back to zero after the last.
+    in_first = F.least("e", (F.col("first") + 1) * 3600) - F.col("s")
+    in_last = F.when(F.col("last") > F.col("first"), F.col("e") - F.col("last") * 3600).otherwise(in_first)
+    change = lambda hour, seconds, bikes: F.struct(
+        hour.cast("long").alias("h"), seconds.cast("long").alias("seconds"), F.lit(bikes).cast("long").alias("bikes")
+    )
+    longer = F.col("last") > F.col("first")
+    seconds = hours.select(
+        F.inline(
+            F.array(
+                change(F.col("first"), in_first, 0),
+                change(F.col("first") + 1, F.when(longer, 3600 - in_first).otherwise(0), 0),
+                change(F.col("last"), F.when(longer, in_last - 3600).otherwise(0), 0),
+                change(F.col("last") + 1, -in_last, 0),
+            )
+        )
     )
-    overlap = F.least("e", (F.col("h") + 1) * 3600) - F.greatest("s", F.col("h") * 3600)
-    per_hour = hours.groupBy("h").agg(
-        F.count_distinct(BIKE).alias("bikes_in_use"), F.sum(overlap).alias("seconds_in_use")
+    # Hours that a bike is in use without a break; one row per bike and first hour.
+    per_bike = Window.partitionBy(BIKE).orderBy("first")
+    covered = F.max("last").over(per_bike.rowsBetween(Window.unboundedPreceding, -1))
+    spans = hours.groupBy(BIKE, "first").agg(F.max("last").alias("last")).withColumn("covered", F.coalesce(covered, F.col("first") - 1))
+    bikes = spans.where("last > covered").select(
+        F.inline(F.array(change(F.greatest("first", F.col("covered") + 1), F.lit(0), 1), change(F.col("last") + 1, F.lit(0), -1)))
     )
+    changes = seconds.unionByName(bikes).groupBy("h").agg(F.sum("seconds").alias("seconds"), F.sum("bikes").alias("bikes"))
+    # One row per clock hour with a change, so a single window is small.
+    by_hour = Window.orderBy("h")
+    in_use = changes.select(
+        "h",
+        F.lead("h").over(by_hour).alias("until"),
+        F.sum("bikes").over(by_hour).alias("bikes_in_use"),
+        F.sum("seconds").over(by_hour).alias("seconds_in_use"),
+    ).where("bikes_in_use > 0")
     fleet = trips.where(F.col(BIKE).isNotNull()).agg(F.count_distinct(BIKE)).first()[0] or 0
-    return per_hour.select(
+    return in_use.select(F.explode(F.sequence("h", F.col("until") - 1)).alias("h"), "bikes_in_use", "seconds_in_use").select(
         F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
         "bikes_in_use",
         "seconds_in_use",

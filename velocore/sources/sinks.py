@@ -44,3 +44,59 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by=No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _file_system(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+def add_part(df: DataFrame, table_dir: str, part: str) -> None:
+    """Add ``df`` to a table folder as the new partition ``part`` (such as ``batch=3``), or not at all.
+
+    The rows are written aside and moved into place last, so a reader never
+    sees half of them.  Nothing happens if the partition is there already.
+    """
+    spark = df.sparkSession
+    in_place, aside = f"{table_dir}/{part}", f"{table_dir}/_new/{part}"
+    if exists(spark, in_place):
+        return
+    df.write.mode("overwrite").parquet(aside)
+    fs, path = _file_system(spark, aside)
+    if not fs.rename(path, _file_system(spark, in_place)[1]):
+        raise OSError(f"could not move {aside} to {in_place}")
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    if not exists(spark, table_dir):
+        return []
+    fs, path = _file_system(spark, table_dir)
+    names = [f.getPath().getName() for f in fs.listStatus(path)]
+    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest version of a table written by ``write_version``; None if there is none."""
+    versions = _versions(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/version={versions[-1]}") if versions else None
+
+
+def write_version(df: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``df`` as the table's new version and return it.
+
+    Readers keep the version before until the new one is complete.  ``df`` may
+    itself be made from that version.
+    """
+    spark = df.sparkSession
+    add_part(df, table_dir, f"version={max(_versions(spark, table_dir), default=0) + 1}")
+    return read_latest(spark, table_dir)

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from velocore.plans.feed import busy_stations_per_file
 from velocore.plans.fleet import bike_ride_totals
-from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA
+from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_COLUMNS
+from velocore.sources.sinks import add_part, make_folder, shared_root
 from velocore.streaming.source import append_to_table, run
 
 
@@ -105,11 +106,24 @@ def read_landed_feed(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedupe_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the first delivered row of each trip_id; later copies and corrections are dropped.
 
-    ``dropDuplicates`` keeps every trip_id seen in the state store, so a
-    resend or a correction days later is still recognized.  Read the feed
-    one file per trigger so that the first file holding a trip wins.
+    An aggregation keeps each trip's first row in the state store, so a resend
+    or a correction days later is still recognized, and many files can share a
+    micro-batch.  All rows of a micro-batch carry the same clock.  So a trip is
+    new, and is written, exactly if the clocks it has seen are all the same.
     """
-    return append_to_table(feed_stream.dropDuplicates(["trip_id"]), out_dir, checkpoint_dir, trigger)
+    first = F.min(F.struct("landed_at", "feed_file", *TRIP_COLUMNS)).alias("row")
+    trips = (
+        feed_stream.withColumn("clock", F.current_timestamp())
+        .groupBy(F.col("trip_id").alias("trip"))
+        .agg(first, F.min("clock").alias("since"), F.max("clock").alias("now"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_part(batch.where("since = now").select("row.*").select(*FEED_COLUMNS), out_dir, f"batch={batch_id}")
+
+    make_folder(feed_stream.sparkSession, out_dir)  # so that readers can start first
+    writer = trips.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return run(writer, trigger)
 
 
 def departures_running_total_stream(
@@ -149,14 +163,15 @@ def feed_with_bike_history(
     """Enrich each arriving feed row with its bike's historical ride time and trip count.
 
     A stream-static left join: the history side is the per-bike totals of
-    the trip table (one row per bike), and Spark picks broadcast or
-    shuffle for it from its measured size.
+    the trip table (one row per bike).  They are computed once, when the stream
+    starts, and not again for every micro-batch.
     """
+    shared_root(trips.sparkSession)
     history = bike_ride_totals(trips.where(F.col("bike_id").isNotNull())).select(
         "bike_id",
         F.col("totalTime").alias("history_total_time"),
         F.col("numTrips").alias("history_trips"),
-    )
+    ).checkpoint()
     enriched = feed_stream.select("trip_id", "feed_file", "bike_id").join(history, "bike_id", "left")
     return append_to_table(enriched.select("trip_id", "feed_file", "bike_id", "history_total_time", "history_trips"), out_dir, checkpoint_dir, trigger)
 

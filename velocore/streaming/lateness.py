@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from velocore.functions.times import trip_time
 from velocore.sources.schema import FEED_SCHEMA
+from velocore.sources.sinks import add_part, exists, make_folder
 from velocore.streaming.source import ANY_AGE, run
 
 DELAY_SECONDS = 2 * 3600
@@ -54,6 +55,7 @@ def judge_lateness(
     late_dir: str,
     checkpoint_dir: str,
     delay_seconds: int = DELAY_SECONDS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Split the feed into kept rows and late rows, file by file, as it lands.
 
@@ -65,8 +67,7 @@ def judge_lateness(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        in_place, aside = f"{kept_dir}/batch={batch_id}", f"{kept_dir}/_new/{batch_id}"
-        if _exists(spark, in_place):
+        if exists(spark, f"{kept_dir}/batch={batch_id}"):
             return
         timed = batch.withColumn("event_time", trip_time("start_time")).persist()
         try:
@@ -76,7 +77,7 @@ def judge_lateness(
                 .where(F.col("batch") < batch_id)
                 .agg(F.max("max_event"))
                 .first()[0]
-                if _exists(spark, progress_dir)
+                if exists(spark, progress_dir)
                 else None
             )
             per_file = timed.groupBy("feed_file").agg(
@@ -96,25 +97,13 @@ def judge_lateness(
             _overwrite(
                 spark.createDataFrame([(newest,)], "max_event timestamp"), progress_dir, batch_id
             )
-            judged.where(~is_late).write.mode("overwrite").parquet(aside)
-            fs, path = _file_system(spark, aside)
-            if not fs.rename(path, _file_system(spark, in_place)[1]):
-                raise OSError(f"could not move {aside} to {in_place}")
+            add_part(judged.where(~is_late), kept_dir, f"batch={batch_id}")
         finally:
             timed.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_dir)
-    return run(writer)
-
-
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _file_system(spark, path)
-    return fs.exists(hadoop_path)
+    make_folder(feed_stream.sparkSession, kept_dir)  # so that readers can start first
+    return run(writer, trigger)
 
 
 def read_kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:

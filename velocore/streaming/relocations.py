@@ -1,149 +1,113 @@
 """Fleet relocations kept up to date as the feed arrives, late rows included.
 
 The job reads the de-duplicated feed table (one row per trip, the first
-delivery) as a stream.  Per bike it keeps the bike's timeline in state; when
-rows arrive, each new trip and the trip right after it are the only ones whose
-"previous trip" can change, so only those are re-judged.  Each judgement is
-appended as a change record (an upsert or a delete of the relocation keyed by
-the later trip's id, with a per-bike version), and the current table is the
-latest record per trip.  A late trip inserted between two others thereby
-splits or removes the relocation it interrupts.
+delivery) as a stream.  For each bike and day it keeps the day's trips in state.
+When trips arrive, they and the ones right after them get a new "previous
+trip"; these are appended to a log, and the latest entry of each trip counts.  A
+late trip between two others thereby splits or removes the relocation it
+interrupts.  The log also tells where a bike ended each day, from which readers
+find what came before a day's first trip.  So the state of a key never grows
+beyond one day of one bike.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from velocore.operators.timeline import day_bucket, relocation_condition
 from velocore.sources.schema import FEED_SCHEMA
-from velocore.streaming.source import ANY_AGE, run
-
-_FIELDS = ["start_time", "trip_id", "start_station_name", "stop_station_name", "stop_time"]
-
-CHANGE_SCHEMA = (
-    "bike_id int, trip_id long, version long, deleted boolean, start_time string, "
-    "start_station_name string, stop_time string, stop_station_name string"
-)
+from velocore.streaming.source import ANY_AGE, append_to_table
 
+TRIP = ["start_time", "trip_id", "start_station_name", "stop_time", "stop_station_name"]
 STATE_SCHEMA = (
     "start_time array<string>, trip_id array<long>, start_station_name array<string>, "
-    "stop_station_name array<string>, stop_time array<string>, version long"
+    "stop_time array<string>, stop_station_name array<string>, version long"
+)
+#: ``place`` is ``first`` for a day's first trip, ``later`` for the others, and ``end`` for where the day ended.
+LOG_SCHEMA = (
+    "bike_id int, day string, place string, trip_id long, version long, start_time string, start_station_name string, "
+    "prev_stop_time string, prev_stop_station_name string"
 )
 
 
-def _nulls_first(v):
-    return (0, "") if v is None else (1, v)
-
-
-def _order(row):
-    """Timeline order: start time text, trip id, then tie-breaks with nulls first."""
-    start, trip, start_name, stop_name, stop_time = row
-    return (start, trip, _nulls_first(stop_time), _nulls_first(stop_name), _nulls_first(start_name))
-
-
-def _clean(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _bike_relocations(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    bike = key[0]
-    if state.exists:
-        *cols, version = state.get
-        timeline = [tuple(r) for r in zip(*cols)]
-    else:
-        timeline, version = [], 0
-    fresh = []
-    for pdf in pdfs:
-        for r in pdf[_FIELDS].itertuples(index=False):
-            fresh.append(tuple(_clean(v) for v in r))
-    if not fresh:
-        return
+def _log_day(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add trips to a bike's day and log those whose previous trip may be another now."""
+    *held, version = state.get if state.exists else ([[] for _ in TRIP] + [0])
     version += 1
-    timeline = sorted(timeline + fresh, key=_order)
-    new_ids = {id(r) for r in fresh}
-    positions = [i for i, r in enumerate(timeline) if id(r) in new_ids]
-    touched = sorted({p for i in positions for p in (i, i + 1) if p < len(timeline)})
-    out = []
-    for i in touched:
-        start, trip, start_name, _, _ = timeline[i]
-        prev = timeline[i - 1] if i > 0 else None
-        prev_stop_name = prev[3] if prev else None
-        moved = prev_stop_name is not None and start_name is not None and prev_stop_name != start_name
-        out.append(
-            (
-                bike,
-                trip,
-                version,
-                not moved,
-                prev[4] if moved else None,
-                prev_stop_name if moved else None,
-                start if moved else None,
-                start_name if moved else None,
-            )
-        )
-    state.update(tuple([list(c) for c in zip(*timeline)] + [version]))
-    yield pd.DataFrame(
-        out,
-        columns=[
-            "bike_id",
-            "trip_id",
-            "version",
-            "deleted",
-            "start_time",
-            "start_station_name",
-            "stop_time",
-            "stop_station_name",
-        ],
-    )
+    trips = pd.concat([pd.DataFrame(dict(zip(TRIP, held)), dtype=object).assign(new=False), *(a[TRIP].astype(object).assign(new=True) for a in arrived)])
+    trips = trips.sort_values(["start_time", "trip_id"], na_position="first", ignore_index=True)
+    trips = trips.where(trips.notna(), None)
+    state.update((*(trips[c].tolist() for c in TRIP), version))
+
+    previous = trips[["stop_time", "stop_station_name"]].shift(1).add_prefix("prev_")
+    log = trips[["trip_id", "start_time", "start_station_name"]].join(previous)
+    log["place"] = ["first"] + ["later"] * (len(log) - 1)
+    new = trips["new"].astype(bool)
+    log = log[new | new.shift(1, fill_value=False)]
+    last = trips.iloc[-1]
+    end = {"place": "end", "prev_stop_time": last["stop_time"], "prev_stop_station_name": last["stop_station_name"]}
+    log = pd.DataFrame([*log.to_dict("records"), end]).assign(bike_id=key[0], day=key[1], version=version)
+    log["trip_id"] = log["trip_id"].astype("Int64")
+    yield log[["bike_id", "day", "place", "trip_id", "version", "start_time", "start_station_name", "prev_stop_time", "prev_stop_station_name"]]
 
 
 def feed_relocations_stream(
-    spark: SparkSession, first_rows_dir: str, out_dir: str, checkpoint_dir: str
+    spark: SparkSession, first_rows_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Maintain the change log of fleet relocations from the de-duplicated feed table."""
+    """Maintain the log of fleet relocations from the table that ``dedupe_feed_stream`` writes."""
     rows = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFileAge", ANY_AGE)
         .parquet(first_rows_dir)
         .where(F.col("bike_id").isNotNull())
-        .select("bike_id", *_FIELDS)
+        .select("bike_id", day_bucket().alias("day"), *TRIP)
     )
-    changes = rows.groupBy("bike_id").applyInPandasWithState(
-        _bike_relocations,
-        outputStructType=CHANGE_SCHEMA,
+    log = rows.groupBy("bike_id", "day").applyInPandasWithState(
+        _log_day,
+        outputStructType=LOG_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    writer = (
-        changes.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return run(writer)
+    return append_to_table(log, out_dir, checkpoint_dir, trigger)
 
 
 def read_relocations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current relocations: the latest change per trip, deletes removed.
-
-    The latest change is the max of a struct led by the version, a
-    combinable aggregation keyed by trip.
-    """
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(out_dir)
-    latest = changes.groupBy("trip_id").agg(
-        F.max(
-            F.struct(
-                "version", "deleted", "bike_id", "start_time", "start_station_name", "stop_time", "stop_station_name"
-            )
-        ).alias("c")
+    """The current relocations: the latest entry of each trip, with days joined to the ones before."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(out_dir)
+    is_end = F.col("place") == "end"
+    values = ["version", "place", "start_time", "start_station_name", "prev_stop_time", "prev_stop_station_name"]
+    latest = (
+        log.groupBy("bike_id", "day", is_end.alias("is_end"), "trip_id")
+        .agg(F.max(F.struct(*values)).alias("entry"))
+        .select("bike_id", "day", "is_end", "trip_id", "entry.*")
+    )
+    # One row per bike and day.
+    by_day = Window.partitionBy("bike_id").orderBy("day")
+    carried = latest.where("is_end").select(
+        "bike_id",
+        "day",
+        F.lag("prev_stop_time").over(by_day).alias("carried_time"),
+        F.lag("prev_stop_station_name").over(by_day).alias("carried_name"),
+    )
+    first = F.col("place") == "first"
+    trips = latest.where("NOT is_end").join(carried, ["bike_id", "day"]).withColumns(
+        {
+            "stopped": F.when(first, F.col("carried_time")).otherwise(F.col("prev_stop_time")),
+            "left_at": F.when(first, F.col("carried_name")).otherwise(F.col("prev_stop_station_name")),
+        }
     )
-    current = latest.where(~F.col("c.deleted"))
-    return current.select(
-        "c.bike_id", "trip_id", "c.start_time", "c.start_station_name", "c.stop_time", "c.stop_station_name"
+    return trips.where(relocation_condition(F.col("left_at"), F.col("start_station_name"))).select(
+        "bike_id",
+        "trip_id",
+        F.col("stopped").alias("start_time"),
+        F.col("left_at").alias("start_station_name"),
+        F.col("start_time").alias("stop_time"),
+        F.col("start_station_name").alias("stop_station_name"),
     )
