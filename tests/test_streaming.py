@@ -10,7 +10,7 @@ import tempfile
 
 from tests.rows import trip
 from velocore.sources.schema import FEED_COLUMNS
-from velocore.streaming import deliveries, event_time, lateness
+from velocore.streaming import deliveries, event_time, lateness, relocations
 from velocore.streaming.source import read_feed_stream, rejected_feed_lines
 
 
@@ -137,3 +137,24 @@ def test_a_retried_batch_of_judged_rows_is_seen_once(spark):
         event_time.busy_stations_event_time(lateness.read_kept_stream(spark, kept), os.path.join(base, "out"), os.path.join(base, "ck"))
     assert _windows(spark, os.path.join(base, "out")) == [(5, "Alder", 8)]
     assert lateness.read_late_rows(spark, late).count() == 9
+
+
+def test_first_deliveries_and_relocations_do_not_depend_on_grouping(spark):
+    """Trip 3 arrives late, between trips 1 and 2 of its bike; trip 4 follows on the next day."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    feed = os.path.join(base, "feed")
+    one = trip(1, 7, "2024/01/01 05:00:00", "2024/01/01 05:10:00", 600, "Alder", "Birch")
+    two = trip(2, 7, "2024/01/01 07:00:00", "2024/01/01 07:10:00", 600, "Cedar", "Dock")
+    late = trip(3, 7, "2024/01/01 06:00:00", "2024/01/01 06:10:00", 600, "Birch", "Cedar")
+    next_day = trip(4, 7, "2024/01/02 06:00:00", "2024/01/02 06:10:00", 600, "Elm", None)
+    corrected = trip(1, 7, "2024/01/01 05:00:00", "2024/01/01 05:10:00", 600, "Alder", "Elm")
+    land(feed, [("a.csv", [one, two, two], T0), ("b.csv", [corrected, next_day], T0 + 3600), ("c.csv", [late, two], T0 + 7200)])
+    for per_trigger in (1, 3):
+        first, first_ck, out, ck = (os.path.join(base, f"{name}{per_trigger}") for name in ("first", "first_ck", "out", "ck"))
+        for _ in range(2):  # the second run finds nothing new
+            deliveries.dedupe_feed_stream(read_feed_stream(spark, feed, per_trigger), first, first_ck)
+            relocations.feed_relocations_stream(spark, first, out, ck)
+        kept = sorted((r["trip_id"], r["feed_file"], r["stop_station_name"]) for r in deliveries.read_landed_feed(spark, first).collect())
+        assert kept == [(1, "a.csv", "Birch"), (2, "a.csv", "Dock"), (3, "c.csv", "Cedar"), (4, "b.csv", None)]
+        moved = [tuple(r) for r in relocations.read_relocations(spark, out).collect()]
+        assert moved == [(7, 4, "2024/01/01 07:10:00", "Dock", "2024/01/02 06:00:00", "Elm")]
