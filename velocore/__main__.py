@@ -13,21 +13,51 @@ With ``--csv`` the trips come from a folder of CSV exports instead of ``--tables
 
 A stream job reads the files landed in ``--feed`` and stops when it has read all;
 with ``--every "15 seconds"`` it goes on and looks for new files at that interval.
+``--files`` is the number of files that it takes at a time.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from velocore import jobs
 from velocore.session import build_session, ship_package
 from velocore.sources.csv import load_trip_csv
 from velocore.sources.sinks import work_dir, write_result
-from velocore.sources.tables import table_path
-from velocore.streaming import deliveries
+from velocore.sources.tables import read_trips, table_path
+from velocore.streaming import deliveries, event_time, lateness, relocations
 from velocore.streaming.source import read_feed_stream
 
+
+def _on_kept_rows(job: Callable) -> Callable:
+    """An event-time job behind the stage that judges late rows, whose tables are kept with its checkpoints."""
+
+    def start(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **params) -> StreamingQuery:
+        kept = f"{checkpoint}/kept"
+        lateness.judge_lateness(feed, kept, f"{checkpoint}/late", f"{checkpoint}/judge", trigger=trigger)
+        return job(lateness.read_kept_stream(feed.sparkSession, kept), out, f"{checkpoint}/job", trigger=trigger, **params)
+
+    return start
+
+
+def _relocations(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    first = f"{checkpoint}/first"
+    deliveries.dedupe_feed_stream(feed, first, f"{checkpoint}/dedupe", trigger)
+    return relocations.feed_relocations_stream(feed.sparkSession, first, out, f"{checkpoint}/job", trigger)
+
+
+def _with_bike_history(
+    feed: DataFrame, out: str, checkpoint: str, tables: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """``tables`` is the folder that holds the trip history."""
+    return deliveries.feed_with_bike_history(feed, read_trips(feed.sparkSession, tables), out, checkpoint, trigger)
+
+
 STREAMS = {
     "busy_stations_stream": deliveries.busy_stations_stream,
     "busy_stations_processing_time": deliveries.busy_stations_processing_time,
@@ -35,6 +65,11 @@ STREAMS = {
     "dedupe_feed_stream": deliveries.dedupe_feed_stream,
     "departures_running_total_stream": deliveries.departures_running_total_stream,
     "stamp_feed_arrivals": deliveries.stamp_feed_arrivals,
+    "feed_with_bike_history": _with_bike_history,
+    "feed_relocations_stream": _relocations,
+    "busy_stations_event_time": _on_kept_rows(event_time.busy_stations_event_time),
+    "sliding_departures_stream": _on_kept_rows(event_time.sliding_departures_stream),
+    "bike_sessions_stream": _on_kept_rows(event_time.bike_sessions_stream),
 }
 
 
@@ -64,6 +99,7 @@ def main(argv=None) -> None:
     parser.add_argument("--feed")
     parser.add_argument("--checkpoint")
     parser.add_argument("--every")
+    parser.add_argument("--files", type=int, default=32)
     parser.add_argument("--out", required=True)
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--work", default=None)
@@ -82,8 +118,10 @@ def main(argv=None) -> None:
     params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     if args.job in STREAMS:
         trigger = {"processingTime": args.every} if args.every else None
-        feed = read_feed_stream(spark, args.feed)
-        STREAMS[args.job](feed, args.out, args.checkpoint, trigger=trigger, **params).awaitTermination()
+        feed = read_feed_stream(spark, args.feed, args.files)
+        STREAMS[args.job](feed, args.out, args.checkpoint, trigger=trigger, **params)
+        if trigger:
+            spark.streams.awaitAnyTermination()
     else:
         tables = args.tables
         if args.csv:

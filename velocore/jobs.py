@@ -2,9 +2,9 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 ``<table>.parquet`` entry per table (``trips``, ``trip_feed``,
-``batch_outputs``, ``stream_outputs``).  Jobs that write files as part of their
-work put them under the session's shared work folder (see
-``velocore.sources.sinks.work_dir``).
+``batch_outputs``, ``stream_outputs``).  Jobs that keep tables or models of their
+own take the folder for them; without one, each run uses a new folder under the
+session's shared work folder (see ``velocore.sources.sinks.work_dir``).
 """
 
 from __future__ import annotations
@@ -139,8 +139,11 @@ def rider_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Quality jobs --------------------------------------------------------------
 
-def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_trips(read_trips(spark, tables_dir))
+def validate_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store clean and quarantined trips as two tables; returns what is quarantined, and why."""
+    out_dir = out_dir or work_dir(spark, "validated_trips")
+    _, quarantined = quality.store_validated_trips(read_trips(spark, tables_dir), out_dir)
+    return quarantined.select("trip_id", "reasons")
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,17 +162,16 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.trip_speed_outliers(read_trips(spark, tables_dir))
 
 
-def export_trips_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "trips_by_day")
-    return quality.export_trips_by_day(read_trips(spark, tables_dir), out)
+def export_trips_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return quality.export_trips_by_day(read_trips(spark, tables_dir), out_dir or work_dir(spark, "trips_by_day"))
 
 
 # Feed jobs -----------------------------------------------------------------
 
-
-
-def merge_feed_into_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_plans.merge_feed_into_trips(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir))
+def merge_feed_into_trips(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Upsert the feed into the trip history kept in ``history_dir``; returns the new history."""
+    history_dir = history_dir or work_dir(spark, "trip_history")
+    return feed_plans.update_trip_history(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), history_dir)
 
 
 def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,14 +254,13 @@ def rebalancing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Forecasts -----------------------------------------------------------------
 
-def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.demand_forecast(read_trips(spark, tables_dir), work_dir(spark, "demand_model"))
+def demand_forecast(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    return models.demand_forecast(read_trips(spark, tables_dir), model_dir or work_dir(spark, "demand_model"))
 
 
-def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.trip_duration_model(
-        read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), work_dir(spark, "duration_model")
-    )
+def trip_duration_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    model_dir = model_dir or work_dir(spark, "duration_model")
+    return models.trip_duration_model(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), model_dir)
 
 
 def station_flow_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
