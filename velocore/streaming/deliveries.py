@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from velocore.plans.feed import busy_stations_per_file
 from velocore.plans.fleet import bike_ride_totals
 from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_COLUMNS
-from velocore.sources.sinks import add_part, make_folder, shared_root
+from velocore.sources.sinks import add_part, make_folder, read_latest, shared_root, write_version
 from velocore.streaming.source import append_to_table, run
 
 
@@ -74,7 +74,8 @@ def read_busy_stations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(RUNNING_TOTAL_SCHEMA).parquet(out_dir)
+    totals = read_latest(spark, out_dir)
+    return spark.createDataFrame([], RUNNING_TOTAL_SCHEMA) if totals is None else totals
 
 
 def read_bike_history(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -132,12 +133,12 @@ def departures_running_total_stream(
 
     A streaming aggregation keeps one running count per station in the
     state store; after every batch the complete table, one row per station,
-    replaces the result folder.  The state, not the output, carries the
+    becomes the new version of the result, so readers always find one.  The state, not the output, carries the
     totals, so a restart never counts a file twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        write_version(batch, out_dir)
 
     totals = feed_stream.groupBy("start_station_name").agg(F.count(F.lit(1)).alias("departures"))
     writer = (
