@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from velocore.llm.credentials import KINDS, find_credentials
 from velocore.llm.exact_dedup import mark_duplicates
+from velocore.llm.hard_negatives import mine_hard_negatives
 from velocore.llm.language import identify, train_network
 from velocore.llm.mixing import mix_sources
 from velocore.llm.neighbours import nearest
 from velocore.llm.packing import pack_documents
 from velocore.llm.repeated_text import remove_repeats
+from velocore.llm.repeated_windows import remove_repeated_windows
 from velocore.llm.simhash import near_duplicates
 from velocore.llm.token_files import read_token_files, write_token_files
 from velocore.llm.url_rules import Rule, judge_urls
+from velocore.llm.whitening import whiten
 from velocore.session import ship_package
 from velocore.sources.sinks import shared_root, work_dir
 from velocore.sources.tables import read_table
@@ -127,3 +130,27 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     prepare(spark)
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors on their 32 leading principal components, scaled to variance one."""
+    prepare(spark)
+    return whiten(read_table(spark, tables_dir, "embeddings"), k=32)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close vectors of other labels for every hundredth vector; each seventh label is moved on by one."""
+    prepare(spark)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in runs of 50 that an earlier document has, and a digest of the rest."""
+    return remove_repeated_windows(_documents(spark, tables_dir), window=50).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
