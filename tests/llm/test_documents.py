@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm import brute
-from tests.llm.rows import DOCUMENTS, documents
+from tests.llm.rows import DOCUMENTS, documents, prose
 from velocore.llm import credentials, exact_dedup, language, mixing, packing, repeated_text, simhash, token_files
 
 
@@ -121,6 +121,13 @@ def test_repeated_passages(docs, rows):
     assert not want
 
 
+def test_rows_that_occur_twice_keep_their_text(spark):
+    one, other, third = (prose(seed, 30) for seed in (501, 502, 503))
+    twice = [(1, one), (None, other), (7, third), (8, third)] * 2
+    kept = repeated_text.remove_repeats(documents(spark, [(*r, None, None) for r in twice])).collect()
+    assert Counter((r["doc_id"], r["kept"].decode()) for r in kept) == {(1, one): 2, (None, other): 2, (7, third): 2, (8, ""): 2}
+
+
 def test_runs_merge_in_order_with_their_common_prefixes():
     random = np.random.default_rng(0)
     runs = [sorted(bytes(random.integers(97, 99, size=random.integers(1, 9)).tolist()) for _ in range(n)) for n in (5, 0, 30, 1, 12)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocore.llm.common import chunks, partitions_of, whole_text
-from velocore.llm.tokens import encoder
+from velocore.llm.tokens import REMEMBERED, encoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: Tokens packed together; bounds a task's memory.
@@ -99,7 +99,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, seed: int = 0
+    docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, seed: int = 0, remembered: int = REMEMBERED
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``length`` tokens.
 
@@ -109,11 +109,12 @@ def pack_documents(
     document.  A null text counts as empty, so it still gives its end token.
     Rows with equal or null doc_ids are packed separately; other columns are
     ignored.  Every sequence is full, but for a few per group whose length is a
-    power of two.
+    power of two.  ``remembered`` words are kept by each Python worker: fewer take
+    less memory and more time.
     """
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, remembered)
         end, width = np.array([end_id], encode.dtype).tobytes(), encode.dtype.itemsize
         first = TaskContext.get().partitionId() << 40  # sequence ids of different tasks never meet
         doc_ids: list = []

@@ -151,7 +151,11 @@ def build_runs(suffixes: list[tuple[int, bytes, bytes, tuple[int, int, int]]]) -
     run: dict = {}
     last: tuple = (None, b"", b"")
     spans: list[tuple] = []
+    placed = None
     for target, suffix, before, origin in suffixes:
+        if origin == placed:  # a row that occurs twice does not repeat itself
+            continue
+        placed = origin
         if (target, suffix, before) == last:
             low, high = max(0, LENGTH - len(suffix)), len(before)
             if low <= high:
@@ -220,6 +224,8 @@ def find_repeats(runs: list[dict[str, bytes]]) -> np.ndarray:
     shared_before = np.r_[0, np.where(differ.any(axis=1), differ.argmax(axis=1), len(reach))][:total]
 
     in_corpus = np.lexsort(origins.T[::-1])
+    # A row that occurs twice does not repeat itself.
+    in_corpus = in_corpus[np.r_[True, (np.diff(origins[in_corpus], axis=0) != 0).any(axis=1)][:total]]
     low, high = np.full(total, LENGTH), np.full(total, -1)
     before_class = np.empty(total, np.int64)
     for start in range(BEFORE + 1):  # strings that begin ``start`` bytes before their anchor

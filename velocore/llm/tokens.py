@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 
-#: Words remembered by one encoder (about 200 bytes each).
+#: Words that an encoder remembers unless told otherwise (about 200 bytes each).
 REMEMBERED = 1_200_000
 #: A blank between two visible characters always starts a new word.
 _BORDER = re.compile(r"(?<=\S) (?=\S)")
@@ -25,7 +25,7 @@ _NOT_BLANK = "\x1c\x1d\x1e\x1f"
 class TextEncoder:
     """Ids of texts, as bytes of little-endian unsigned integers of type ``dtype``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.keeps_blanks = bool(self.tokenizer.encode("  ", add_special_tokens=False).ids)
         self.words: dict[str, bytes] = {}
+        self.remembered = remembered
 
     def _cut(self, text: str) -> list[str]:
         """The text in pieces that can be encoded one by one."""
@@ -58,13 +59,13 @@ class TextEncoder:
         if new:
             self._learn(new)
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        if len(known) > REMEMBERED:
+        if len(known) > self.remembered:
             for w in new:
                 del known[w]
         return out
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The encoder of a file; a Python worker keeps it from task to task."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
