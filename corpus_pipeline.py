@@ -45,7 +45,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences, a row per piece of a document."""
     prepare(spark)
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    # Executors still hold what the stages before needed, so this one remembers fewer words than usual.
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, remembered=300_000)
 
 
 STAGES = [
