@@ -6,9 +6,9 @@ import pytest
 
 from tests.rows import EDGE_TRIPS, frame, trip
 from velocore import jobs
-from velocore.plans import quality
+from velocore.plans import feed, quality
+from velocore.sources import parts
 from velocore.sources.schema import FEED_SCHEMA
-from velocore.sources.sinks import read_latest
 
 LANDED = dt.datetime(2020, 3, 3, tzinfo=dt.timezone.utc)
 CORRECTED = trip(1, 1, "08:00:00", "08:10:00", 600, "Alder", "Dock")
@@ -18,8 +18,8 @@ ADDED = trip(9, 4, "11:00:00", "11:10:00", 600, "Dock", "Birch")
 @pytest.fixture
 def tables(spark, tmp_path):
     frame(spark, EDGE_TRIPS).write.parquet(str(tmp_path / "trips.parquet"))
-    feed = [(*row, "f1.csv", LANDED) for row in (CORRECTED, ADDED)]
-    spark.createDataFrame(feed, FEED_SCHEMA).write.parquet(str(tmp_path / "trip_feed.parquet"))
+    landed = [(*row, "f1.csv", LANDED) for row in (CORRECTED, ADDED)]
+    spark.createDataFrame(landed, FEED_SCHEMA).write.parquet(str(tmp_path / "trip_feed.parquet"))
     return str(tmp_path)
 
 
@@ -42,10 +42,33 @@ def test_validation_of_clean_and_empty_tables(spark, tmp_path):
 def test_the_feed_updates_the_stored_history(spark, tables):
     history = f"{tables}/history"
     for _ in range(2):
-        merged = sorted(tuple(r) for r in jobs.merge_feed_into_trips(spark, tables, history).collect())
-        stored = read_latest(spark, history)
-        assert {r["trip_id"]: r["stop_station_name"] for r in stored.collect()}[1] == "Dock"
-        assert merged == sorted(tuple(r) for r in stored.collect()) and len(merged) == 9
+        merged = {r["trip_id"]: r["stop_station_name"] for r in jobs.merge_feed_into_trips(spark, tables, history).collect()}
+        assert merged[1] == "Dock" and sorted(merged) == [*range(1, 10)]
+
+
+def test_a_feed_rewrites_only_the_parts_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "PART_KEYS", 10)
+    history = str(tmp_path / "history")
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    trips = [trip(i, i % 7, "08:00:00", "08:10:00", 600, "Alder", "Birch") for i in range(50)]
+    landed = lambda day, *rows: spark.createDataFrame([(*r, f"f{day}.csv", LANDED + dt.timedelta(days=day)) for r in rows], FEED_SCHEMA)
+    feed.update_trip_history(frame(spark, trips), landed(0, CORRECTED), history)
+    first, used = files(), parts.parts_in_use(spark, history)
+    assert sorted(used) == [0, 1, 2, 3, 4]
+
+    late = trip(33, 1, "09:00:00", "09:10:00", 600, "Alder", "Dock")
+    update = landed(2, late, late, trip(77, 1, "09:00:00", "09:10:00", 600, "Dock", "Alder"), trips[12])
+    for _ in range(2):  # the second time changes nothing
+        stored = feed.update_trip_history(frame(spark, trips), update, history).collect()
+        now = parts.parts_in_use(spark, history)
+        assert {p for p in now if now[p] != used.get(p)} == {1, 3, 7}
+        assert {r["trip_id"]: r["stop_station_name"] for r in stored} == {i: "Dock" if i in (1, 33) else "Alder" if i == 77 else "Birch" for i in [*range(50), 77]}
+        assert len(stored) == 51
+    second = files()
+    assert first.items() <= second.items()
+    # A version that landed earlier than the stored one comes too late.
+    feed.update_trip_history(frame(spark, trips), landed(1, trips[33]), history)
+    assert files() == second
 
 
 def test_an_export_replaces_its_days(spark, tables):
