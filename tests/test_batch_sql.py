@@ -5,9 +5,14 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from velocore.plans import fleet, quality, stations
+from velocore.plans import demand, fleet, publish, quality, stations
 from velocore.sources.tables import read_trips
 
+
+def clean_trips(trips):
+    return publish.standardize_trips(trips)[0]
+
+
 CASES = [
     (fleet.top_bikes, fleet.TOP_BIKES_SQL, True),
     (fleet.bike_ride_totals, fleet.BIKE_RIDE_TOTALS_SQL, False),
@@ -44,6 +49,10 @@ CASES = [
     (quality.dedupe_trips, quality.DEDUPE_TRIPS_SQL, False),
     (quality.parse_trip_times, quality.PARSE_TRIP_TIMES_SQL, False),
     (quality.duration_mismatch, quality.DURATION_MISMATCH_SQL, False),
+    (clean_trips, publish.STANDARDIZE_TRIPS_SQL, False),
+    (publish.public_trips, publish.PUBLIC_TRIPS_SQL, False),
+    (demand.station_stock_needs, demand.STATION_STOCK_NEEDS_SQL, False),
+    (demand.station_demand_shifts, demand.STATION_DEMAND_SHIFTS_SQL, False),
     (quality.trip_speed_outliers, quality.TRIP_SPEED_OUTLIERS_SQL, False),
 ]
 
@@ -86,6 +95,7 @@ def _feed_cases():
         ("audit", lambda s, d: feed_plans.feed_file_audit(read_trip_feed(s, d)), feed_plans.FEED_FILE_AUDIT_SQL),
         ("late", lambda s, d: feed_plans.late_feed_rows(read_trip_feed(s, d)), feed_plans.LATE_FEED_ROWS_SQL),
         ("per_file", lambda s, d: feed_plans.busy_stations_per_file(read_trip_feed(s, d)), feed_plans.BUSY_STATIONS_PER_FILE_SQL),
+        ("corrections", lambda s, d: feed_plans.trip_corrections(read_trips(s, d), read_trip_feed(s, d)), feed_plans.TRIP_CORRECTIONS_SQL),
         ("freshness", lambda s, d: feed_plans.feed_freshness(read_trip_feed(s, d)), feed_plans.FEED_FRESHNESS_SQL),
         ("demand", lambda s, d: feed_plans.feed_demand_vs_history(read_trips(s, d), read_trip_feed(s, d)), feed_plans.FEED_DEMAND_VS_HISTORY_SQL),
     ]

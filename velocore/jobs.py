@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocore.plans import approx, checks, fleet, models, network, quality, stations
+from velocore.plans import approx, checks, demand, fleet, models, network, publish, quality, stations
 from velocore.plans import feed as feed_plans
-from velocore.sources.sinks import work_dir
+from velocore.sources.sinks import shared_root, work_dir, write_result
 from velocore.sources.tables import read_table, read_trip_feed, read_trips
 
 
@@ -273,3 +273,39 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_in_use_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.fleet_in_use_by_hour(read_trips(spark, tables_dir))
+
+
+# Tables for others ---------------------------------------------------------
+
+def standardize_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean trip table and the quarantined rows to ``out_dir``; returns the clean table."""
+    out_dir = out_dir or work_dir(spark, "standard_trips")
+    for name, rows in zip(("clean", "quarantined"), publish.standardize_trips(read_trips(spark, tables_dir))):
+        write_result(rows, f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
+def public_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table for publication to ``out_dir`` and return it."""
+    out_dir = out_dir or work_dir(spark, "public_trips")
+    write_result(publish.public_trips(read_trips(spark, tables_dir)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.trip_corrections(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir))
+
+
+# Station demand ------------------------------------------------------------
+
+def station_stock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.station_stock_needs(read_trips(spark, tables_dir))
+
+
+def station_demand_shifts(spark: SparkSession, tables_dir: str, threshold: float = 1.358) -> DataFrame:
+    return demand.station_demand_shifts(read_trips(spark, tables_dir), threshold)
+
+
+def fastest_ride_chains(spark: SparkSession, tables_dir: str, station: str = "Grand Terminal Concourse") -> DataFrame:
+    shared_root(spark)
+    return network.fastest_ride_chains(read_trips(spark, tables_dir), station)

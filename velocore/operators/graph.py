@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames: damped random walk and connected components.
+"""Iterative graph algorithms on DataFrames: damped random walk, connected components and shortest paths.
 
 Each iteration is a join of the current per-node values with the edge list
 and an aggregation per node, so the work spreads with the edges.  The loop
@@ -110,3 +110,36 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         changed = new.where("component <> old").count()
         labels = new.select("node", "component")
     return labels
+
+
+def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
+    """Shortest paths from the node ``start`` to every node it reaches, itself included.
+
+    ``edges`` has ``src``, ``dst`` and a positive ``length``, one row per pair.
+    Returns ``node``, ``length``, ``steps`` (the fewest edges of a path that short)
+    and ``previous`` (the smallest node that such a path can come from).  In each
+    round only nodes whose path became shorter offer theirs to their neighbours.
+    """
+    spark = edges.sparkSession
+    edges = edges.checkpoint()
+    path = F.struct("length", "steps")
+    reached = spark.createDataFrame([(start, 0, 0)], "node string, length long, steps int").select("node", path.alias("path")).checkpoint()
+    changed = reached
+    while changed.count():
+        along = F.struct((F.col("path.length") + F.col("length")).alias("length"), (F.col("path.steps") + 1).alias("steps"))
+        offers = changed.join(edges, F.col("node") == F.col("src")).groupBy("dst").agg(F.min(along).alias("offer"))
+        joined = reached.join(offers, F.col("node") == F.col("dst"), "full")
+        better = F.col("path").isNull() | (F.col("offer") < F.col("path"))
+        reached_now = joined.select(
+            F.coalesce("node", "dst").alias("node"), F.least("path", "offer").alias("path"), F.coalesce(better, F.lit(False)).alias("new")
+        ).checkpoint()
+        reached, changed = reached_now.drop("new"), reached_now.where("new").drop("new")
+    before = reached.select(F.col("node").alias("src"), F.col("path").alias("before"))
+    last = (
+        edges.join(before, "src")
+        .join(reached.select(F.col("node").alias("dst"), "path"), "dst")
+        .where("before.length + length = path.length AND before.steps + 1 = path.steps")
+        .groupBy("dst")
+        .agg(F.min("src").alias("previous"))
+    )
+    return reached.join(last, F.col("node") == F.col("dst"), "left").select("node", "path.*", "previous")

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from velocore.functions.text import normalize_line
 from velocore.operators.compare import positional_diff, surplus_copies
+from velocore.plans.sqltext import SQL_SPACE
 
 EXPECTED, SUBMITTED = "expected", "submitted"
 
-# Python-compatible Unicode white space, as a DuckDB regular expression class.
-_SQL_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-
 
 def _sql_norm(col: str) -> str:
-    return f"replace(regexp_replace({col}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g'), ' ', '')"
+    return f"replace(regexp_replace({col}, '^{SQL_SPACE}+|{SQL_SPACE}+$', '', 'g'), ' ', '')"
 
 
 # --------------------------------------------------------------- batch lines

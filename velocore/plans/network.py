@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocore.functions.times import ride_hour
-from velocore.operators.graph import connected_components, pagerank
+from velocore.operators.graph import connected_components, pagerank, shortest_paths
 from velocore.operators.stations import trip_ends
 from velocore.plans.stations import daily_net_flow
 
@@ -148,3 +148,22 @@ def rebalancing_plan(trips: DataFrame) -> DataFrame:
     return stretches.groupBy(
         "ride_date", F.col("giver").alias("from_station"), F.col("receiver").alias("to_station")
     ).agg(F.sum("bikes").alias("bikes"))
+
+
+def fastest_ride_chains(trips: DataFrame, station: str = "Grand Terminal Concourse") -> DataFrame:
+    """How fast each station can be reached from ``station`` by a chain of rides, and where to change bikes.
+
+    A ride between two stations takes the median duration of its trips (the lower
+    of two middle ones).  Of chains that are equally fast, the one with the fewest rides
+    counts, and of its possible last stations the first by name.
+    """
+    named = "start_station_name IS NOT NULL AND stop_station_name IS NOT NULL AND start_station_name <> stop_station_name"
+    routes = (
+        trips.where(f"{named} AND trip_duration > 0")
+        .groupBy(F.col("start_station_name").alias("src"), F.col("stop_station_name").alias("dst"))
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration)").cast("long").alias("length"))
+    )
+    found = shortest_paths(routes, station)
+    return found.select(
+        F.col("node").alias("station"), F.col("length").alias("seconds"), F.col("steps").alias("rides"), F.col("previous").alias("previous_station")
+    )

@@ -17,3 +17,7 @@ def ts(col: str) -> str:
 
 def epoch(col: str) -> str:
     return f"CAST(epoch({ts(col)}) AS BIGINT)"
+
+
+# Python-compatible Unicode white space, as a regular expression class.
+SQL_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
