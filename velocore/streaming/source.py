@@ -11,6 +11,7 @@ from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_COLUMNS
 
 #: Longer than any two files' modification times can be apart, so that one wrong clock never hides other files.
 ANY_AGE = "100000d"
+EVERY_15_SECONDS = {"processingTime": "15 seconds"}
 
 
 def read_feed_stream(
