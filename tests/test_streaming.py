@@ -8,9 +8,9 @@ import datetime as dt
 import os
 import tempfile
 
-from tests.rows import trip
+from tests.rows import frame, trip
 from velocore.sources.schema import FEED_COLUMNS
-from velocore.streaming import deliveries, event_time, lateness, relocations
+from velocore.streaming import abandoned, deliveries, event_time, lateness, relocations, station_days
 from velocore.streaming.source import read_feed_stream, rejected_feed_lines
 
 
@@ -158,3 +158,43 @@ def test_first_deliveries_and_relocations_do_not_depend_on_grouping(spark):
         assert kept == [(1, "a.csv", "Birch"), (2, "a.csv", "Dock"), (3, "c.csv", "Cedar"), (4, "b.csv", None)]
         moved = [tuple(r) for r in relocations.read_relocations(spark, out).collect()]
         assert moved == [(7, 4, "2024/01/01 07:10:00", "Dock", "2024/01/02 06:00:00", "Elm")]
+
+
+def _ride(number, bike, start, stop, origin="Alder", destination="Birch"):
+    return trip(number, bike, f"2024/01/{start}:00", f"2024/01/{stop}:00", 60, origin, destination)
+
+
+def test_station_days_follow_corrections_and_resume(spark, tmp_path):
+    history = [_ride(1, 1, "01 08:00", "01 08:10"), _ride(2, 1, "01 09:00", "01 09:10"), _ride(2, 1, "01 09:00", "01 09:10")]
+    feed, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
+    files = [
+        ("a.csv", [_ride(1, 1, "01 08:00", "02 00:10", destination="Cedar"), _ride(3, 2, "02 08:00", "02 08:10")], T0),
+        ("b.csv", [_ride(3, 2, "02 08:00", "02 08:10")] * 2, T0 + 60),
+        ("c.csv", [_ride(3, 2, "02 08:00", "02 08:20", destination="Dock"), _ride(2, 1, "bad 09:00", "bad 09:10")], T0 + 120),
+    ]
+    day = lambda n: dt.date(2024, 1, n)
+    for landed in (files[:2], files[2:], []):
+        land(feed, landed)
+        station_days.refresh_station_days(read_feed_stream(spark, feed, 1), frame(spark, history), out, ck, trigger=None)
+        if landed == files[:2]:
+            found = sorted(map(tuple, station_days.read_station_days(spark, out).collect()))
+            assert found == [("Alder", day(1), 2, 0), ("Alder", day(2), 1, 0), ("Birch", day(1), 0, 1), ("Birch", day(2), 0, 1), ("Cedar", day(2), 0, 1)]
+    found = sorted(map(tuple, station_days.read_station_days(spark, out).collect()))
+    assert found == [("Alder", day(1), 1, 0), ("Alder", day(2), 1, 0), ("Cedar", day(2), 0, 1), ("Dock", day(2), 0, 1)]
+
+
+def test_bikes_nobody_takes_are_reported_once(spark, tmp_path):
+    hour = 3600
+    files = [
+        ("a.csv", [_ride(1, 1, "01 00:10", "01 01:00"), _ride(2, 2, "01 00:10", "01 01:00"), _ride(3, 3, "01 00:10", "01 01:00")], T0 + 2 * hour),
+        # Bike 1 is taken just in time, bike 2 a minute too late; bike 3 is taken, but that lands too late.
+        ("b.csv", [_ride(4, 1, "02 01:00", "02 02:00"), _ride(5, 2, "02 01:01", "02 02:00"), _ride(2, 2, "01 00:10", "01 01:00")], T0 + 27 * hour),
+        ("c.csv", [_ride(6, 4, "02 14:00", "02 14:30")], T0 + 39 * hour),
+        ("d.csv", [_ride(7, 3, "01 02:00", "01 03:00"), _ride(8, 5, "02 14:00", "02 14:30")], T0 + 39 * hour + 1),
+    ]
+    land(str(tmp_path / "feed"), files)
+    for count in (1, 4):
+        out = str(tmp_path / f"out{count}")
+        abandoned.abandoned_bikes_stream(read_feed_stream(spark, str(tmp_path / "feed"), count), out, f"{out}_ck", trigger=None)
+        found = sorted((r["bike_id"], r["left_at"].hour, r["station"]) for r in abandoned.read_abandoned_bikes(spark, out).collect())
+        assert found == [(2, 1, "Birch"), (3, 1, "Birch")]

@@ -13,7 +13,9 @@ With ``--csv`` the trips come from a folder of CSV exports instead of ``--tables
 
 A stream job reads the files landed in ``--feed`` and stops when it has read all;
 with ``--every "15 seconds"`` it goes on and looks for new files at that interval.
-``--files`` is the number of files that it takes at a time.
+``refresh_station_days`` and ``abandoned_bikes_stream`` go on by themselves, every
+15 seconds, unless ``--once`` is given.  ``--files`` is the number of files taken
+at a time: 32, or 1 for jobs whose table is to change with every delivery.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from velocore.session import build_session, ship_package
 from velocore.sources.csv import load_trip_csv
 from velocore.sources.sinks import work_dir, write_result
 from velocore.sources.tables import read_trips, table_path
-from velocore.streaming import deliveries, event_time, lateness, relocations
-from velocore.streaming.source import read_feed_stream
+from velocore.streaming import abandoned, deliveries, event_time, lateness, relocations, station_days
+from velocore.streaming.source import EVERY_15_SECONDS, read_feed_stream
 
 
 def _on_kept_rows(job: Callable) -> Callable:
@@ -58,7 +60,14 @@ def _with_bike_history(
     return deliveries.feed_with_bike_history(feed, read_trips(feed.sparkSession, tables), out, checkpoint, trigger)
 
 
+def _station_days(feed: DataFrame, out: str, checkpoint: str, tables: str, trigger: dict | None = None) -> StreamingQuery:
+    """``tables`` is the folder that holds the trip history."""
+    return station_days.refresh_station_days(feed, read_trips(feed.sparkSession, tables), out, checkpoint, trigger)
+
+
 STREAMS = {
+    "refresh_station_days": _station_days,
+    "abandoned_bikes_stream": abandoned.abandoned_bikes_stream,
     "busy_stations_stream": deliveries.busy_stations_stream,
     "busy_stations_processing_time": deliveries.busy_stations_processing_time,
     "ingest_trip_feed_stream": deliveries.ingest_trip_feed_stream,
@@ -73,6 +82,12 @@ STREAMS = {
 }
 
 
+#: Jobs that run until they are stopped, unless told otherwise.
+CONTINUOUS = {"refresh_station_days", "abandoned_bikes_stream"}
+#: Jobs whose table is to change with every delivered file.
+ONE_BY_ONE = {"refresh_station_days", "departures_running_total_stream"}
+
+
 def _value(text: str):
     for kind in (int, float):
         try:
@@ -99,7 +114,8 @@ def main(argv=None) -> None:
     parser.add_argument("--feed")
     parser.add_argument("--checkpoint")
     parser.add_argument("--every")
-    parser.add_argument("--files", type=int, default=32)
+    parser.add_argument("--once", action="store_true")
+    parser.add_argument("--files", type=int)
     parser.add_argument("--out", required=True)
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--work", default=None)
@@ -118,7 +134,9 @@ def main(argv=None) -> None:
     params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     if args.job in STREAMS:
         trigger = {"processingTime": args.every} if args.every else None
-        feed = read_feed_stream(spark, args.feed, args.files)
+        if args.job in CONTINUOUS and not (args.every or args.once):
+            trigger = EVERY_15_SECONDS
+        feed = read_feed_stream(spark, args.feed, args.files or (1 if args.job in ONE_BY_ONE else 32))
         STREAMS[args.job](feed, args.out, args.checkpoint, trigger=trigger, **params)
         if trigger:
             spark.streams.awaitAnyTermination()

@@ -15,6 +15,7 @@ from velocore.plans import approx, checks, demand, fleet, models, network, publi
 from velocore.plans import feed as feed_plans
 from velocore.sources.sinks import shared_root, work_dir, write_result
 from velocore.sources.tables import read_table, read_trip_feed, read_trips
+from velocore.streaming.deliveries import read_busy_stations
 
 
 # Bike jobs -----------------------------------------------------------------
@@ -174,6 +175,14 @@ def merge_feed_into_trips(spark: SparkSession, tables_dir: str, history_dir: str
     return feed_plans.update_trip_history(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir), history_dir)
 
 
+def reconcile_stream_with_batch(spark: SparkSession, tables_dir: str, stream_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write where the table that ``busy_stations_stream`` keeps in ``stream_dir`` disagrees with the whole feed."""
+    out_dir = out_dir or work_dir(spark, "stream_differences")
+    stored = read_busy_stations(spark, stream_dir)
+    write_result(feed_plans.reconcile_stream_with_batch(read_trip_feed(spark, tables_dir), stored), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.feed_file_audit(read_trip_feed(spark, tables_dir))
 

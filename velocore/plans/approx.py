@@ -77,11 +77,9 @@ GROUP BY 1, 2 ORDER BY trips DESC, start_station_name, stop_station_name LIMIT 2
 def sample_trips(trips: DataFrame, fraction: float = 0.01, seed: int = 20240501) -> DataFrame:
     """A reproducible Bernoulli sample: each row enters independently with ``fraction``.
 
-    Exact repeats are told apart by their number, so a row's chance depends on
-    the seed and the table's content only, not on how its files are split.
+    ``trips`` must be read from files.  A row's draw depends on the seed, its
+    file's name and its place there, so nothing is shuffled, and the result is the
+    same however the files are split into tasks.
     """
-    rows = trips.select(*TRIP_COLUMNS)
-    repeated = rows.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    each = repeated.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_i", *TRIP_COLUMNS), F.lit(1 << 40))
-    return each.where(draw < int(fraction * (1 << 40))).select(*TRIP_COLUMNS)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return trips.where(draw < int(fraction * (1 << 40))).select(*TRIP_COLUMNS)
