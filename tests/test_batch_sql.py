@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from velocore.plans import demand, fleet, publish, quality, stations
+from velocore.plans import demand, fleet, publish, quality, stations, upkeep
 from velocore.sources.tables import read_trips
 
 
@@ -53,6 +53,9 @@ CASES = [
     (publish.public_trips, publish.PUBLIC_TRIPS_SQL, False),
     (demand.station_stock_needs, demand.STATION_STOCK_NEEDS_SQL, False),
     (demand.station_demand_shifts, demand.STATION_DEMAND_SHIFTS_SQL, False),
+    (upkeep.bike_service_dates, upkeep.BIKE_SERVICE_DATES_SQL, False),
+    (upkeep.station_outages, upkeep.STATION_OUTAGES_SQL, False),
+    (upkeep.parked_bikes_by_hour, upkeep.PARKED_BIKES_BY_HOUR_SQL, False),
     (quality.trip_speed_outliers, quality.TRIP_SPEED_OUTLIERS_SQL, False),
 ]
 

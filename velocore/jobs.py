@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocore.plans import approx, checks, demand, fleet, models, network, publish, quality, stations
+from velocore.plans import approx, checks, demand, fleet, models, network, publish, quality, stations, upkeep
 from velocore.plans import feed as feed_plans
 from velocore.sources.sinks import shared_root, work_dir, write_result
 from velocore.sources.tables import read_table, read_trip_feed, read_trips
@@ -318,3 +318,21 @@ def station_demand_shifts(spark: SparkSession, tables_dir: str, threshold: float
 def fastest_ride_chains(spark: SparkSession, tables_dir: str, station: str = "Grand Terminal Concourse") -> DataFrame:
     shared_root(spark)
     return network.fastest_ride_chains(read_trips(spark, tables_dir), station)
+
+
+# Upkeep --------------------------------------------------------------------
+
+def bike_service_dates(spark: SparkSession, tables_dir: str, interval: int = 72_000) -> DataFrame:
+    return upkeep.bike_service_dates(read_trips(spark, tables_dir), interval)
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.station_outages(read_trips(spark, tables_dir))
+
+
+def parked_bikes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.parked_bikes_by_hour(read_trips(spark, tables_dir))
+
+
+def explain_failed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.explain_failed_results(read_table(spark, tables_dir, "batch_outputs"))

@@ -9,6 +9,10 @@ on Spark, one run per key, so a failing run never stops the others.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -258,3 +262,45 @@ SELECT runs.run_id, COALESCE(eb, 0) AS expected_batches, COALESCE(sb, 0) AS subm
        COALESCE(eb, 0) = COALESCE(sb, 0) AND bad.run_id IS NULL AS passed
 FROM runs LEFT JOIN cnt ON runs.run_id = cnt.run_id LEFT JOIN bad ON runs.run_id = bad.run_id
 """
+
+
+def common_in_order(a: list[str], b: list[str]) -> int:
+    """The most lines of ``a`` and ``b`` that can be paired as equal without crossing.
+
+    One whole number keeps a bit for each line of ``a``, so every line of ``b``
+    costs a few operations on it.
+    """
+    where: dict[str, int] = {}
+    for i, line in enumerate(a):
+        where[line] = where.get(line, 0) | 1 << i
+    full = (1 << len(a)) - 1
+    free = full
+    for line in b:
+        hit = free & where.get(line, 0)
+        free = (free + hit | free - hit) & full
+    return len(a) - free.bit_count()
+
+
+def explain_failed_results(batch_outputs: DataFrame) -> DataFrame:
+    """For each run whose results differ: how many lines are missing, extra, or only in another place.
+
+    Lines are compared as ``check_batch_results`` does, but by content, not by
+    number, so one lost line does not count against those after it.
+    """
+    lines = result_lines(batch_outputs).withColumn("line", normalize_line("line"))
+    side = lambda name: F.transform(
+        F.array_sort(F.collect_list(F.when(F.col("side") == name, F.struct("line_no", "line")))), lambda x: x["line"]
+    )
+    runs = lines.groupBy("run_id").agg(side(EXPECTED).alias("expected"), side(SUBMITTED).alias("submitted"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for run_id, expected, submitted in batch.itertuples(index=False):
+                shared = (Counter(expected) & Counter(submitted)).total()
+                kept = common_in_order(list(expected), list(submitted))
+                found.append((run_id, len(expected) - shared, len(submitted) - shared, shared - kept))
+            yield pd.DataFrame(found, columns=["run_id", "missing_lines", "extra_lines", "moved_lines"])
+
+    differing = runs.where("expected <> submitted")
+    return differing.mapInPandas(compare, "run_id long, missing_lines long, extra_lines long, moved_lines long")
