@@ -92,6 +92,13 @@ def test_a_text_that_most_rows_share_is_spread_and_kept_once(spark):
     assert Counter((r["keep_id"], r["group_size"], r["kept"]) for r in marked) == {(1, 3001, False): 3000, (1, 3001, True): 1, (0, 1, True): 1}
 
 
+def test_pairs_of_equal_texts_among_many_rows(spark):
+    """No text is common here, so the sort alone brings them together."""
+    pairs = [(i, prose(i % 2500, 8).replace(" ", " " * (1 + i % 3)), "en", "a") for i in range(5000)]
+    marked = exact_dedup.mark_duplicates(documents(spark, pairs)).select("doc.doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, marked)) == [(i, i % 2500, 2, i < 2500) for i in range(5000)]
+
+
 def test_near_duplicates(docs, rows):
     prints = [(d, brute.simhash(t)) for d, t in rows]
     groups = brute.components(prints)
@@ -113,6 +120,19 @@ def test_fingerprints_up_to_two_bits_apart_are_linked(spark):
     assert found == {(i, j) for i, x in points for j, y in points[i + 1 :] if (x ^ y).bit_count() <= 2}
 
 
+def test_long_lists_of_near_copies_lose_no_link(monkeypatch):
+    random = np.random.default_rng(3)
+    prints = np.unique([(1 << 40) ^ sum(1 << int(b) for b in random.choice(30, random.integers(0, 4))) for _ in range(400)])
+    rows = np.stack([np.zeros_like(prints), np.zeros_like(prints), prints, np.arange(len(prints))])
+    want = {(i, j) for i in range(len(prints)) for j in range(i) if int(prints[i] ^ prints[j]).bit_count() <= 2}
+    for long in (10, 10_000):
+        monkeypatch.setattr(simhash, "LONG", long)
+        found = {tuple(sorted(pair, reverse=True)) for b in simhash._links(rows, 2) for pair in zip(*(c.to_pylist() for c in b.columns))}
+        assert found == want
+    (highest,) = simhash._links(np.array([[0, 0], [0, 0], [0, 1 - (1 << 63)], [7, 8]]), 2)
+    assert highest.to_pydict() == {"a": [7], "b": [8]}  # they differ in the first and the last bit
+
+
 def test_repeated_passages(docs, rows):
     want = brute.repeats([(d, (t or "").encode()) for d, t in rows])
     for r in repeated_text.remove_repeats(docs).collect():

@@ -3,8 +3,8 @@
 Sampled splitters deal the normalised texts into ranges, an external sort puts
 equal texts next to each other, and a window compares each with its neighbour in
 full.  Texts that make up a noticeable share of the corpus would fill a range of
-their own; there are few of them, so they are known beforehand by digest and
-spread over several ranges.
+their own.  They are few, so they are looked up beforehand and dealt to several
+ranges; what the sort finds in each of these is then put together.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     total = docs.count()
     common = (
         rows.groupBy(digest.alias("common_sha"))
-        .agg(F.min("doc.doc_id").alias("common_id"), F.count("*").alias("common_size"))
-        .where(F.col("common_size") * COMMON > F.lit(total))
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") * COMMON > F.lit(total))
+        .drop("n")
     )
     spread = partitions_of(docs)
     share = F.when(F.col("common_sha").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc.doc_id"), F.lit(spread)))
@@ -52,12 +53,26 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     )
     equal = Window.partitionBy("begins", "text_sha256", "share", "content")
     in_order = equal.orderBy(F.asc_nulls_last("doc.doc_id"))
-    return placed.select(
+    found = placed.select(
         "doc",
-        F.when(F.col("common_sha").isNull(), F.first("doc.doc_id").over(in_order)).otherwise(F.col("common_id")).alias("keep_id"),
-        F.coalesce("common_size", F.count("*").over(equal)).alias("group_size"),
+        F.first("doc.doc_id").over(in_order).alias("first_id"),
+        F.count("*").over(equal).alias("size"),
         F.row_number().over(in_order).alias("place"),
         "text_sha256",
+        "common_sha",
+    )
+    # What each range found of the common texts, put together; fewer than COMMON rows.
+    together = (
+        found.where("common_sha IS NOT NULL AND place = 1")
+        .groupBy(F.col("common_sha").alias("whole_sha"))
+        .agg(F.min("first_id").alias("whole_id"), F.sum("size").alias("whole_size"))
+    )
+    return found.join(F.broadcast(together), F.col("common_sha") == F.col("whole_sha"), "left").select(
+        "doc",
+        F.when(F.col("whole_sha").isNull(), F.col("first_id")).otherwise(F.col("whole_id")).alias("keep_id"),
+        F.coalesce("whole_size", "size").alias("group_size"),
+        "place",
+        "text_sha256",
     ).select(
         "doc",
         "keep_id",

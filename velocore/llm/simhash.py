@@ -2,12 +2,14 @@
 
 A document's fingerprint is a 64-bit SimHash of its word shingles.  Two
 fingerprints that differ in at most two bits agree in at least six of their eight
-bytes at the same positions.  The inverted index therefore counts agreeing
-positional bytes: it lists every fingerprint under each choice of six positions
-and their bytes, so two fingerprints meet in a list exactly if they reach that
-count.  Lists by single bytes would hold a 256th of the corpus each.  A list has
-at most 65,536 fingerprints, as only two bytes vary in it, and each of them has
-at most 136 partners, so a large group of near copies never becomes all pairs.
+bytes.  An inverted index lists fingerprints by the bytes they have at certain
+positions.  For each pair that meets in a list, the positions with equal bytes
+are counted; pairs with fewer than six go, and the bits of the others are compared.
+
+Lists by one byte would hold a 256th of the corpus each.  So the positions are
+taken in four pairs, of which at least two agree, and a list is made for every
+choice of two pairs.  Lists that are still long, as in a large group of near
+copies, are cut by further bytes, so such a group never becomes all pairs.
 """
 
 from __future__ import annotations
@@ -59,19 +61,32 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(compute, "doc_id long, fingerprint long")
 
 
+#: Equal bytes that fingerprints up to two bits apart must have.
+LEAST_EQUAL = 6
+#: Longer lists are cut by further bytes.
+LONG = 2000
+
+
+def _bytes_at(positions: tuple[int, ...]) -> int:
+    """A mask, as a signed integer, of the bytes at ``positions``."""
+    mask = sum(0xFF << 8 * i for i in positions)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+#: Every choice of two of the four pairs of neighbouring bytes, and every choice of six bytes.
+FOUR = [_bytes_at((2 * i, 2 * i + 1, 2 * j, 2 * j + 1)) for i, j in combinations(range(4), 2)]
+SIX = [_bytes_at(chosen) for chosen in combinations(range(8), LEAST_EQUAL)]
+
+
 def near_pairs(points: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links a, b between rows of ``points`` (id, fingerprint) at most ``max_bits`` (0 to 2) apart.
 
     Fingerprints must be distinct.
     """
     if not 0 <= max_bits <= 2:
-        raise ValueError("the index guarantees six agreeing bytes only up to two differing bits")
-    # All bytes but two.
-    masks = np.array([~(0xFF << 8 * i | 0xFF << 8 * j) % (1 << 64) for i, j in combinations(range(8), 2)], np.uint64)
+        raise ValueError("the index guarantees six equal bytes only up to two differing bits")
     postings = points.select(
-        "id",
-        F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks.view(np.int64).tolist()))).alias("positions", "shared"),
-        "fingerprint",
+        "id", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in FOUR))).alias("positions", "shared"), "fingerprint"
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +103,7 @@ def near_pairs(points: DataFrame, max_bits: int = 2) -> DataFrame:
     return (
         postings.repartition(partitions_of(points), "positions", "shared")
         .select("positions", "shared", "fingerprint", "id")
-        .sortWithinPartitions("positions", "shared", "fingerprint")
+        .sortWithinPartitions("positions", "shared")
         .mapInArrow(link, "a long, b long")
         .distinct()
     )
@@ -96,18 +111,35 @@ def near_pairs(points: DataFrame, max_bits: int = 2) -> DataFrame:
 
 def _links(rows: np.ndarray, max_bits: int) -> Iterator[pa.RecordBatch]:
     """Verified links within the lists of sorted postings (positions, shared, fingerprint, id)."""
-    first = np.r_[True, (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)][: rows.shape[1]]
-    which = np.cumsum(first)
-    # Compare each posting with the one ``step`` places on, as long as some list is that long.
-    left = np.arange(rows.shape[1])
+    opens = np.flatnonzero(np.r_[True, (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)][: rows.shape[1]])
+    sizes = np.diff(np.r_[opens, rows.shape[1]])
+    long = np.repeat(sizes > LONG, sizes)
+    lists = np.repeat(np.arange(len(sizes)), sizes)
+    yield from _compare(lists[~long], rows[2:, ~long], max_bits)
+    if long.any():
+        lists, rows = lists[long], rows[2:, long]
+        for mask in SIX:
+            key = rows[0] & mask
+            order = np.lexsort((key, lists))
+            cut = np.cumsum(np.r_[True, (np.diff(key[order]) != 0) | (np.diff(lists[order]) != 0)])
+            yield from _compare(cut, rows[:, order], max_bits)
+
+
+def _compare(lists: np.ndarray, rows: np.ndarray, max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Links between the rows (fingerprint, id) of each list."""
+    left = np.arange(len(lists))
     step = 0
-    while len(left):
+    while len(left):  # compare each row with the one ``step`` places on, as long as some list is that long
         step += 1
-        left = left[left + step < rows.shape[1]]
-        left = left[which[left] == which[left + step]]
-        near = left[np.bitwise_count(rows[2, left] ^ rows[2, left + step]) <= max_bits]
+        left = left[left + step < len(lists)]
+        left = left[lists[left] == lists[left + step]]
+        differ = rows[0, left] ^ rows[0, left + step]
+        equal_bytes = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        found = equal_bytes >= LEAST_EQUAL
+        found[found] = np.bitwise_count(differ[found].view(np.uint64)) <= max_bits
+        near = left[found]
         if len(near):
-            yield pa.RecordBatch.from_pydict({"a": rows[3, near], "b": rows[3, near + step]})
+            yield pa.RecordBatch.from_pydict({"a": rows[1, near], "b": rows[1, near + step]})
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
