@@ -5,10 +5,14 @@ import os
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
+
+from tests.compare import assert_same, duck
 from tests.rows import frame, trip
 from velocore.plans import checks, upkeep
-from velocore.sources.schema import BATCH_OUTPUT_SCHEMA
-from velocore.sources.tables import read_table
+from velocore.sources.schema import BATCH_OUTPUT_SCHEMA, TRIP_SCHEMA
+from velocore.sources.tables import read_table, read_trip_feed, read_trips
 
 
 def rows(df):
@@ -52,6 +56,47 @@ def test_a_bike_stands_where_it_was_left_until_it_is_taken(spark):
     assert rows(upkeep.parked_bikes_by_hour(frame(spark, trips + trips[:2]))) == [("Birch", at(9), 1), ("Birch", at(10), 1)]
 
 
+def test_missing_bikes_are_found_by_the_next_other_trip(spark):
+    trips = [
+        trip(1, 1, "08:00:00", None, None, "Alder", None),
+        trip(1, 1, "08:30:00", None, None, "Alder", None),  # sent again with a later start
+        trip(2, 1, "2020/03/09 09:00:00", "2020/03/09 09:10:00", 600, None, "Birch"),
+        trip(3, 1, "2020/03/09 09:00:00", None, None, "Dock", None),
+        trip(1, 1, "2020/03/09 09:00:00", None, None, "Acorn", None),
+        trip(4, 2, "08:00:00", None, None, None, None),
+        trip(4, 2, "not a time", None, None, None, None),
+        trip(5, 3, "08:00:00", None, None, "Alder", None),  # the feed closes it
+    ]
+    feed = frame(spark, [trip(5, None, None, "09:00:00", 3600, None, None)])
+    want = [
+        (1, 1, at(8), "Alder", at(9, day=9), "Dock"),
+        (1, 1, at(8, 30), "Alder", at(9, day=9), "Dock"),
+        (1, 1, at(9, day=9), "Acorn", None, None),
+        (3, 1, at(9, day=9), "Dock", None, None),
+        (4, 2, at(8), None, None, None),
+    ]
+    assert rows(upkeep.find_missing_bikes(frame(spark, trips), feed)) == want
+    assert rows(upkeep.find_missing_bikes(frame(spark, trips + trips[:5]), feed.union(feed))) == want
+    assert rows(upkeep.find_missing_bikes(frame(spark, []), frame(spark, []))) == []
+
+
+def test_missing_bikes_match_their_sql(spark, data_root):
+    pick = random.Random(5)
+    made_up = [
+        trip(pick.randrange(60), pick.randrange(3), f"2020/03/{pick.randrange(1, 9):02} 0{pick.randrange(4)}:00:00", pick.choice([None] * 9 + ["09:00:00"]), 1, pick.choice([None, *"abcd"]), None)
+        for _ in range(300)
+    ]
+    con = duckdb.connect()
+    for name, part in (("trips", made_up[:200]), ("trip_feed", made_up[200:])):
+        con.register(name, pa.Table.from_pylist([dict(zip(TRIP_SCHEMA.names, r)) for r in part]))
+    found = upkeep.find_missing_bikes(frame(spark, made_up[:200]), frame(spark, made_up[200:]))
+    assert_same(found, con, upkeep.FIND_MISSING_BIKES_SQL)
+    for folder in ("odd", "sf0.001"):
+        tables = os.path.join(data_root, folder)
+        found = upkeep.find_missing_bikes(read_trips(spark, tables), read_trip_feed(spark, tables))
+        assert_same(found, duck(tables), upkeep.FIND_MISSING_BIKES_SQL)
+
+
 def in_order(a, b):
     best = [0] * (len(b) + 1)
     for x in a:

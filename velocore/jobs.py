@@ -334,5 +334,14 @@ def parked_bikes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.parked_bikes_by_hour(read_trips(spark, tables_dir))
 
 
+def find_missing_bikes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all bikes of open trips, and those still missing, to two tables in ``out_dir``; returns the first."""
+    out_dir = out_dir or work_dir(spark, "missing_bikes")
+    write_result(upkeep.find_missing_bikes(read_trips(spark, tables_dir), read_trip_feed(spark, tables_dir)), f"{out_dir}/open_trips")
+    bikes = spark.read.parquet(f"{out_dir}/open_trips")
+    write_result(bikes.where("found_at IS NULL"), f"{out_dir}/missing")
+    return bikes
+
+
 def explain_failed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.explain_failed_results(read_table(spark, tables_dir, "batch_outputs"))

@@ -1,4 +1,4 @@
-"""Looking after bikes and stations: where bikes stand, when they are due for service, and silent stations."""
+"""Looking after bikes and stations: where bikes stand, which are missing, when they are due for service, and silent stations."""
 
 from __future__ import annotations
 
@@ -151,3 +151,72 @@ WITH rides AS (
 SELECT station, make_timestamp(h * 1000000) AS hour, COUNT(*) AS bikes
 FROM stays JOIN hours ON h >= since AND h < until WHERE station = taken_at GROUP BY 1, 2
 """
+
+
+def find_missing_bikes(trips: DataFrame, feed: DataFrame) -> DataFrame:
+    """When and where the bike of each trip that was never closed turned up again.
+
+    A trip is open if no row of ``trips`` or ``feed`` gives it a stop time.  Its
+    bike is found when another trip starts on it later; until then ``found_at`` is
+    null.  An open trip may have been sent with several start times or stations, and
+    each of them is a row.
+    """
+    columns = ["trip_id", BIKE, "start_time", "start_station_name", "stop_time"]
+    rows = trips.select(columns).unionByName(feed.select(columns))
+    # Open trips are rare, so the closed ones are first narrowed down to those that could matter.
+    unclosed = rows.where("stop_time IS NULL").select("trip_id").distinct()
+    closed = rows.where("stop_time IS NOT NULL").join(unclosed, "trip_id", "left_semi").select("trip_id").distinct()
+    starts = rows.select("trip_id", BIKE, epoch_seconds("start_time").alias("start"), "start_station_name", "stop_time").where(
+        F.col(BIKE).isNotNull() & F.col("start").isNotNull()
+    )
+    lost = starts.where("stop_time IS NULL").drop("stop_time").distinct().join(closed, "trip_id", "left_anti")
+
+    # Two trips per bike and second are enough: whichever trip is open, the other one shows the bike and its best name.
+    by_name = Window.partitionBy(BIKE, "start").orderBy(F.col("name").asc_nulls_last(), "trip_id")
+    moments = (
+        starts.groupBy(BIKE, "start", "trip_id")
+        .agg(F.min("start_station_name").alias("name"))
+        .withColumn("place", F.row_number().over(by_name))
+        .where("place <= 2")
+        .groupBy(BIKE, "start")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "trip_id", "name"))).alias("riders"))
+        .withColumns({"back": -F.col("start"), "seen": F.struct("start", "riders")})
+    )
+    # Backwards in time, the previous moment is the next one.
+    followed = with_previous(moments.drop("riders"), {"next": "seen"}, keys=["back"], bucket=_day("back")).select(BIKE, "start", "next")
+    other = F.get(F.filter("next.riders", lambda r: r["trip_id"] != F.col("trip_id")), F.lit(0))
+    found = F.when(other.isNotNull(), F.struct(F.col("next.start").alias("at"), other["name"].alias("station")))
+    # Where only the open trip itself follows, its later start knows more.
+    later = Window.partitionBy("trip_id", BIKE).orderBy(F.desc("start"))
+    return (
+        lost.join(followed, [BIKE, "start"])
+        .withColumn("found", F.min(found).over(later))
+        .select(
+            "trip_id",
+            BIKE,
+            F.timestamp_seconds("start").alias("started_at"),
+            "start_station_name",
+            F.timestamp_seconds("found.at").alias("found_at"),
+            F.col("found.station").alias("found_station"),
+        )
+    )
+
+
+FIND_MISSING_BIKES_SQL = f"""
+WITH sent AS (
+  SELECT trip_id, bike_id, {ts('start_time')} AS started_at, start_station_name, stop_time
+  FROM (SELECT trip_id, bike_id, start_time, start_station_name, stop_time FROM trips
+        UNION ALL SELECT trip_id, bike_id, start_time, start_station_name, stop_time FROM trip_feed)
+), starts AS (
+  SELECT DISTINCT trip_id, bike_id, started_at, start_station_name FROM sent WHERE bike_id IS NOT NULL AND started_at IS NOT NULL
+), lost AS (
+  SELECT * FROM starts WHERE trip_id IN (SELECT trip_id FROM sent GROUP BY 1 HAVING COUNT(stop_time) = 0)
+), found AS (
+  SELECT l.trip_id, l.bike_id, l.started_at, MIN(s.started_at) AS found_at FROM lost l
+  JOIN starts s ON s.bike_id = l.bike_id AND s.trip_id <> l.trip_id AND s.started_at > l.started_at GROUP BY 1, 2, 3
+)
+SELECT l.*, f.found_at,
+       (SELECT MIN(s.start_station_name) FROM starts s
+        WHERE s.bike_id = l.bike_id AND s.trip_id <> l.trip_id AND s.started_at = f.found_at) AS found_station
+FROM lost l LEFT JOIN found f USING (trip_id, bike_id, started_at)
+"""
