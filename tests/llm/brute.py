@@ -21,6 +21,35 @@ def crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def clear_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """Kind, start and end of assignments, access keys and hexadecimal strings that are long enough, in order."""
+    assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", assigned, re.I | re.A, 2, 12), ("access", r"AKIA[A-Z0-9]+", 0, 0, 18), ("hex", r"[0-9a-f]+", 0, 0, 16)]
+    found = [
+        (m.start(), place, kind, m.end())
+        for place, (kind, pattern, flags, group, least) in enumerate(kinds)
+        for m in re.finditer(pattern, text or "", flags)
+        if len(m[group]) >= least
+    ]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, most: float) -> dict[str | None, float]:
+    """Words that each source should supply: by weight, with what is above ``most`` times its size left to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    left, targets, below = share * sum(sizes.values()), {}, set(order)
+    while below:
+        portion = {s: left * weight[s] / sum(weight[o] for o in below) for s in below}
+        full = {s for s in below if portion[s] > most * sizes[s]}
+        if not full:
+            return targets | portion
+        targets |= {s: most * sizes[s] for s in full}
+        left -= sum(targets[s] for s in full)
+        below -= full
+    return targets
+
+
 def simhash(text: str | None) -> int:
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

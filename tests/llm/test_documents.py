@@ -66,6 +66,15 @@ def test_packing_keeps_each_token_once_and_pads_nothing(docs, rows):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sizes)
 
 
+def test_copies_of_a_document_go_to_different_groups(spark):
+    rows = [(i, prose(i, 20), "en", "a") for i in range(300) for _ in range(2)]
+    pieces = packing.pack_documents(documents(spark, rows).coalesce(1), tokenizer("byte_bpe_50k.json"), end_id=0).collect()
+    groups = defaultdict(set)
+    for p in pieces:
+        groups[p["doc_id"]].add(p["sequence_id"] >> 40)
+    assert len(groups) == 300 and all(len(g) == 2 for g in groups.values())
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     assert packing.first_fit_decreasing([3, 7, 5, 2, 3], 10) == [[1, 0], [2, 4, 3]]
     assert packing.first_fit_decreasing([], 10) == []
@@ -166,8 +175,9 @@ def test_mix_meets_each_source_target(docs, rows):
     for r in mix:
         assert 0 <= r["copies"] <= 2
         sources[r["source"]].append(r)
-    total = sum(sizes.values())
-    assert sum(s[0]["target"] for s in sources.values()) == pytest.approx(1.5 * total)
+    targets = brute.source_targets({s: sum(r["size"] for r in own) for s, own in sources.items()}, [5, 2, 1], 1.5, 2)
+    assert {s: own[0]["target"] for s, own in sources.items()} == pytest.approx(targets)
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     for own in sources.values():
         size = sum(r["size"] for r in own)
         assert own[0]["source_size"] == size and own[0]["target"] <= 2 * size + 1e-6
@@ -232,6 +242,20 @@ def test_secrets_in_a_text(text, spans):
     assert credentials.find_spans(text) == spans
 
 
+def test_no_part_of_an_assignment_is_reported_again():
+    numbers = "+".join("0123456789abcdef" for _ in range(5))  # made up, like all credentials here
+    text = f"AKIAABCDEFGHIJKLMN password={numbers}.qT7zLm3Rk9Wp1Xs5Vb2Nc8Jd4Fg6Hy0Ua"
+    assert [s for s in credentials.find_spans(text) if s[0] not in ("assign", "access", "hex")] == []
+
+
+def test_clear_secrets_match_the_plain_patterns():
+    parts = ["password", "Token", "api_key", "'", '"', ":", "=", " ", "é", "AKIA", "ABCD1234", "0123abcd", "f", "x/y", "K", "\n"]
+    pick = np.random.default_rng(4)
+    for _ in range(3000):
+        text = "".join(parts[i] for i in pick.integers(len(parts), size=pick.integers(30)))
+        assert [s for s in credentials.find_spans(text) if s[0] in ("assign", "access", "hex")] == brute.clear_secrets(text)
+
+
 def test_every_document_is_scanned_for_credentials(docs, rows):
     found = credentials.find_credentials(docs).collect()
     assert sorted(r["doc_id"] for r in found) == [d for d, _ in rows]

@@ -9,7 +9,7 @@ from itertools import permutations
 import numpy as np
 
 from velocore.llm.neighbours import hilbert_keys, nearest
-from velocore.llm.url_rules import GlobSet, Rule, judge_urls
+from velocore.llm.url_rules import GlobSet, Rule, judge_urls, read_globs
 
 VECTORS = "vec_id long, embedding array<float>, label int, point string, key string"
 
@@ -84,3 +84,11 @@ def test_the_longest_rule_that_fits_decides(spark):
     found = sorted(judge_urls(table, rules).collect())
     assert [tuple(r)[1:] for r in found] == list(pages.values())
     assert judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_globs_are_read_from_a_file(spark, tmp_path):
+    (tmp_path / "globs.txt").write_text("# two globs\n\n*bad*\n  */é/*  \n", encoding="utf-8")
+    globs = read_globs(tmp_path / "globs.txt")
+    assert globs == ["*bad*", "*/é/*"]
+    pages = spark.createDataFrame([(1, "http://x.org/a/é/b"), (2, "http://not-bad.org"), (3, "http://x.org/casino")], "page_id long, url string")
+    assert [r["verdict"] for r in sorted(judge_urls(pages, [], globs).collect())] == ["block", "block", "allow"]

@@ -52,10 +52,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         "access": [m.span() for m in ACCESS.finditer(text)],
         "hex": [m.span() for m in HEX.finditer(text)],
     }
-    reported = sorted(s for spans in clear.values() for s in spans)
+    taken = _joined(sorted(s for spans in clear.values() for s in spans))
 
     def weak(pattern: re.Pattern) -> list[Span]:
-        return [s for s in (m.span() for m in pattern.finditer(text)) if not any(a < s[1] and s[0] < b for a, b in _around(s, reported))]
+        return [s for s in (m.span() for m in pattern.finditer(text)) if not _overlaps(s, taken)]
 
     secrets = weak(SECRET)
     identifiers = weak(IDENTIFIER) if secrets or clear["assign"] else []
@@ -70,10 +70,21 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _around(span: Span, others: list[Span]) -> list[Span]:
-    """The few of ``others`` (in order) that may overlap ``span``: up to one of each clear kind begins before it."""
-    i = bisect_left(others, span)
-    return others[max(0, i - 3) : i] + others[i : bisect_left(others, (span[1], 0))]
+def _joined(spans: list[Span]) -> list[Span]:
+    """``spans`` (in order) with overlapping ones made one, so that none is left within another."""
+    out: list[Span] = []
+    for start, end in spans:
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _overlaps(span: Span, others: list[Span]) -> bool:
+    """Whether one of ``others`` (in order, not overlapping) shares a character with ``span``."""
+    i = bisect_left(others, (span[1], 0))  # the first that starts behind the span
+    return i > 0 and others[i - 1][1] > span[0]
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:

@@ -103,8 +103,8 @@ def mix_sources(
     target and copies (0 to ``most`` rounded up) for every row.  ``weights``,
     ``share`` and ``most`` are those of ``source_targets``.  Null texts have size
     0, null is a source of its own, and rows with equal or null doc_ids are taken
-    on their own.  Documents without words are taken like the others of their
-    source, but never once more.  The same rows and seed give the same mix.
+    on their own.  Documents without words change no sum and are taken once.  The
+    same rows and seed give the same mix.
     """
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     sized = docs.select(

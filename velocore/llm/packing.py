@@ -107,10 +107,11 @@ def pack_documents(
     before the piece), length, doc_tokens, sequence_id, offset (place in the
     sequence) and ids (little-endian unsigned 32-bit).  ``end_id`` ends every
     document.  A null text counts as empty, so it still gives its end token.
-    Rows with equal or null doc_ids are packed separately; other columns are
-    ignored.  Every sequence is full, but for a few per group whose length is a
-    power of two.  ``remembered`` words are kept by each Python worker: fewer take
-    less memory and more time.
+    Rows with equal or null doc_ids are packed separately, and copies of a row in
+    different groups where there are enough tasks; other columns are ignored.
+    Every sequence is full, but for a few per group whose length is a power of two.
+    ``remembered`` words are kept by each Python worker: fewer take less memory and
+    more time.
     """
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +130,10 @@ def pack_documents(
             yield from _packed(doc_ids, tokens, encode.dtype, length, first)
 
     text = whole_text()
+    # Dealt in turn rather than by a key: equal rows, which Spark puts side by side before it deals, then part.
     dealt = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(F.lit(seed), "doc_id", text).alias("place"))
-        .repartition(partitions_of(docs), "place")
+        .repartition(partitions_of(docs))
         .sortWithinPartitions("place")
         .select("doc_id", "text")
     )

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocore.llm.common import chunks, partitions_of, whole_text
+from velocore.llm.common import CHUNK_BYTES, chunks, partitions_of, whole_text
 from velocore.llm.tokens import encoder
 
 #: Stands for a null doc_id in the ``.docs`` files.
@@ -117,8 +117,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for i in batch["id"].to_pylist():
                 ids, offsets, doc_ids = read_part(folder, parts[i]["part"], dtype)
-                for a in range(0, len(doc_ids), 1000):
-                    b = min(a + 1000, len(doc_ids))
+                a = 0
+                while a < len(doc_ids):
+                    # As many whole documents as fit, or one that is longer.
+                    b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK_BYTES // 4, side="right")) - 1)
                     ends = np.asarray(offsets[a : b + 1])
                     ids_here = ids[ends[0] : ends[-1]].astype("<u4")
                     cuts = ends - ends[0]
@@ -132,5 +134,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         ],
                         names=["doc_id", "start", "n_tokens", "ids"],
                     )
+                    a = b
 
     return spark.range(0, len(parts), 1, max(1, len(parts))).mapInArrow(read, DOCUMENT_SCHEMA)

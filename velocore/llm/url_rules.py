@@ -9,6 +9,7 @@ one mask; a ``*`` is a state that stays set.  Many addresses move together.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +30,10 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-#: Addresses that no rule fits are blocked if they match one of these.
-SPAM_GLOBS = ("*cheap-pills*", "*casino*", "*replica-watches*", "*free-download*", "*xxx*", "*.exe", "*.zip")
+def read_globs(file) -> list[str]:
+    """The globs in ``file``, a path object: one a line, without blank lines and those that begin with ``#``."""
+    lines = (line.strip() for line in file.read_text(encoding="utf-8").splitlines())
+    return [line for line in lines if line and not line.startswith("#")]
 
 
 #: Stands between host and path, so that a ``*`` for subdomains can't reach into the path; no UTF-8 text has this byte.
@@ -83,7 +86,7 @@ class GlobSet:
         return found
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], spam: Sequence[str] = SPAM_GLOBS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], spam: Sequence[str] | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict for every row of ``pages`` (page_id, url).
 
     The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the
@@ -91,7 +94,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], spam: Sequence[str] = SP
     Both are empty for a null url or one without ``://``.  The longest rule that
     fits decides, the first of equally long ones.  Without one, ``rule`` is null
     and the page is blocked if its address matches a glob of ``spam``, else allowed.
+    Those in ``spam_urls.txt`` are used if none are given.
     """
+    if spam is None:
+        spam = read_globs(files("velocore.llm") / "spam_urls.txt")
     ranked = sorted(rules, key=lambda r: -len(r.name))
     if any("*" in r.name for r in ranked):
         raise ValueError("a rule's host and path are literal")
