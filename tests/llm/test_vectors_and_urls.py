@@ -7,8 +7,11 @@ import math
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from velocore.llm.neighbours import hilbert_keys, nearest
+from velocore.llm import neighbours
+from velocore.llm.neighbours import hilbert_keys, nearest, window
 from velocore.llm.url_rules import GlobSet, Rule, judge_urls, read_globs
 
 VECTORS = "vec_id long, embedding array<float>, label int, point string, key string"
@@ -53,6 +56,24 @@ def test_most_neighbours_are_found_among_many_vectors(spark):
     assert hits >= 0.9 * 400
 
 
+def test_clustered_vectors_take_a_small_part_of_a_full_search(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(2)
+    matrix = (random.normal(size=(400, 32))[random.integers(400, size=50_000)] + 0.15 * random.normal(size=(50_000, 32))).astype(np.float32)
+    cells = pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, 32, dtype=np.int32), matrix.ravel())
+    pq.write_table(pa.table({"vec_id": np.arange(50_000), "embedding": cells}), tmp_path / "vectors.parquet")
+    windows = []
+    monkeypatch.setattr(neighbours, "window", lambda *sizes: windows.append(window(*sizes)) or windows[-1])
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = nearest(table, table.where("vec_id % 500 = 0")).collect()
+    ((piece, aside),) = windows
+    assert 16 * piece * (2 * aside + 1) < 50_000 / 3
+    hits = 0
+    for i in range(0, 50_000, 500):
+        away = ((matrix - matrix[i]).astype(float) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(away)[1:11].tolist()) & {r["vec_id"] for r in found if r["query_id"] == i})
+    assert hits >= 0.9 * 1000
+
+
 def test_no_vectors_no_neighbours(spark):
     for rows in ([], [(1, None)], [(0, [1.0, 2.0])]):
         table = vectors(spark, rows)

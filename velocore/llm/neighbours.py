@@ -9,6 +9,8 @@ pieces around its own place, and the finds of all orders are merged.
 Vectors without much structure have their neighbours spread over a good part of
 any curve.  The window on the curve is therefore a share of all vectors: with a
 fixed number of vectors, fewer and fewer neighbours would be found as data grow.
+How wide it has to be is tried out on a sample.  Clustered vectors do with a small
+part of a full search; those without any structure take as long as one.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from pyspark.sql import functions as F
 
 from velocore.llm.common import partitions_of
 
-#: Vectors compared at a time.
+#: Vectors compared at a time, at most.
 PIECE = 1000
 #: Vectors that fix the middle and the width of the data.
 SAMPLE = 10_000
 DIMENSIONS, BITS = 12, 5
+#: Windows to try, as shares of all vectors, and the part of the neighbours in the sample that one has to catch.
+SHARES, CAUGHT = (0.002, 0.005, 0.01, 0.02), 0.95
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -57,12 +61,36 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
 
 
+def window_share(sample: np.ndarray, keys: list[np.ndarray], k: int, most: float) -> float:
+    """The least share of the vectors around a query that catches its neighbours, or ``most`` if none of ``SHARES`` does.
+
+    ``keys`` has the sample's places on each curve.  The nearest vectors of a
+    sample are farther away than those among all, so the share is rather too large
+    than too small.
+    """
+    size, asked = len(sample), min(200, len(sample))
+    away = (sample**2).sum(axis=1) - 2 * sample[:asked] @ sample.T
+    away[np.arange(asked), np.arange(asked)] = np.inf
+    near = np.argsort(away, axis=1)[:, : min(k, size - 1)]
+    places = np.argsort(np.argsort(keys, axis=1, kind="stable"), axis=1)
+    apart = np.abs(places[:, near] - places[:, :asked, None]).min(axis=0)
+    return next((s for s in SHARES if s < most and near.size and (apart <= s * size / 2).mean() >= CAUGHT), most)
+
+
+def window(total: int, share: float, most: float) -> tuple[int, int]:
+    """Vectors in a piece, and the pieces on either side of a query's own that hold ``share`` of ``total`` vectors."""
+    half = max(1, -(-int(total * share) // 2))
+    piece = PIECE if share == most else min(PIECE, max(100, half))
+    return piece, -(-half // piece)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, curves: int = 16, share: float = 0.05, seed: int = 0) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries`` (both vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in
     double precision; equal distances go by vec_id.  Each of the ``curves``
-    compares at least ``share`` of all vectors.  A vector is no neighbour of its
+    compares at least ``share`` of all vectors, or less where that is enough for
+    the neighbours in a sample.  A vector is no neighbour of its
     own vec_id.  Null and zero vectors, those with null or non-finite components,
     those with another number of components than most, and rows without vec_id
     take no part.  Equal vectors are searched once.
@@ -100,12 +128,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, curves: int = 1
     reach = 1.2 * max(np.abs((sample - middle) @ turn).max() for turn in turns) or 1.0
     shifts = [random.random(dims) for _ in turns]
 
+    def keys_of(around: np.ndarray, turn: np.ndarray, shift: np.ndarray) -> np.ndarray:
+        cells = ((around @ turn / reach + 1) / 2 + shift) / 2 * (1 << BITS)
+        return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1), BITS)
+
+    piece, aside = window(total, window_share(sample, [keys_of(sample - middle, *x) for x in zip(turns, shifts)], k, share), share)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             around = _matrix(batch["embedding"]) - middle
             for curve, (turn, shift) in enumerate(zip(turns, shifts)):
-                cells = ((around @ turn / reach + 1) / 2 + shift) / 2 * (1 << BITS)
-                keys = hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1), BITS)
+                keys = keys_of(around, turn, shift)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(batch), curve, np.int32)), pa.array(keys), *batch.columns],
                     names=["curve", "key", *batch.schema.names],
@@ -131,9 +164,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, curves: int = 1
     sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}  # one row per partition
     parts = sorted(sizes)
     bases = F.create_map(*(F.lit(int(x)) for p, base in zip(parts, np.cumsum([0, *(sizes[p] for p in parts)])) for x in (p, base)))
-    pieces = placed.withColumn("piece", F.floor((bases[F.col("part")] + F.col("at") - F.col("curve") * F.lit(total)) / PIECE))
-    aside = -(-int(total * share / 2) // PIECE)
-    last = (total - 1) // PIECE
+    pieces = placed.withColumn("piece", F.floor((bases[F.col("part")] + F.col("at") - F.col("curve") * F.lit(total)) / piece))
+    last = (total - 1) // piece
     around = F.sequence(F.greatest(F.lit(0), F.col("piece") - aside), F.least(F.lit(last), F.col("piece") + aside))
     asking = pieces.where("wanted").withColumn("piece", F.explode(around)).withColumn("asks", F.lit(1))
     columns = ["curve", "piece", "asks", "point", "embedding", "ids"]
