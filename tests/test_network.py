@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 from tests.rows import frame, trip
+from velocore.operators.graph import connected_components
 from velocore.plans import network
 
 
@@ -99,3 +100,12 @@ def test_station_clusters_cover_every_station(spark):
     rows = _trips(PAIRS)
     got = network.station_clusters(frame(spark, rows), k=2).collect()
     assert sorted(r["station"] for r in got) == sorted({p[0] for p in PAIRS} | {p[1] for p in PAIRS})
+
+
+def test_large_and_long_components(spark):
+    """A star of 300 nodes, a path of 200 and a pair, whose smallest nodes are at different places."""
+    links = [(1000, 1000 + i) for i in range(1, 300)] + [(i, i + 1) for i in range(2000, 2199)] + [(7, 5)]
+    nodes = sorted({n for link in links for n in link} | {1})
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(links, "a long, b long"))
+    want = {n: 1000 if 1000 <= n < 2000 else 2000 if n >= 2000 else 5 if n > 1 else 1 for n in nodes}
+    assert sorted(map(tuple, got.collect())) == sorted(want.items())

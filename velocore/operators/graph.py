@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Keys over which the nodes of one component are spread.
+LABEL_SHARES = 64
+
 
 def _materialize(df: DataFrame, iteration: int, checkpoint_every: int) -> DataFrame:
     if checkpoint_every and iteration % checkpoint_every == 0:
@@ -104,7 +107,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "node", F.col("component").alias("old"), F.least("component", "offer").alias("component")
         ).checkpoint()
         parents = hooked.select(F.col("node").alias("parent"), F.col("component").alias("above"))
-        new = hooked.join(parents, hooked["component"] == parents["parent"]).select(
+        # A label is looked up once per share of its nodes, so that a large component is spread over many keys.
+        shared = hooked.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(LABEL_SHARES)))
+        lookups = shared.select(F.col("component").alias("parent"), "share").distinct().join(parents, "parent")
+        new = shared.join(lookups, (shared["component"] == lookups["parent"]) & (shared["share"] == lookups["share"])).select(
             "node", "old", F.col("above").alias("component")
         ).checkpoint()
         changed = new.where("component <> old").count()
