@@ -109,3 +109,9 @@ def test_large_and_long_components(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(links, "a long, b long"))
     want = {n: 1000 if 1000 <= n < 2000 else 2000 if n >= 2000 else 5 if n > 1 else 1 for n in nodes}
     assert sorted(map(tuple, got.collect())) == sorted(want.items())
+
+
+def test_network_jobs_of_an_empty_table(spark):
+    trips = frame(spark, [])
+    assert network.station_rank(trips).collect() == []
+    assert network.station_communities(trips).collect() == []

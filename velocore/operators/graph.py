@@ -10,6 +10,8 @@ costs at most those few iterations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary ranks of a damped random walk over weighted directed edges.
@@ -36,9 +37,13 @@ def pagerank(
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``
     (no self loops).  A node without outgoing weight spreads its rank evenly
     over all nodes.  Ranks sum to 1.  Iterates until the L1 change is below
-    ``tol``.
+    ``tol``.  Each iteration shrinks the change by ``damping`` (between 0 and 1)
+    at least, which bounds their number.
     """
-    n = nodes.count()
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    iterations = math.ceil(math.log(tol / 2) / math.log(damping)) + 1
+    n = max(1, nodes.count())
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     moves = edges.join(out, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("_p")
@@ -48,7 +53,7 @@ def pagerank(
 
     ranks = base.withColumn("rank", F.lit(1.0 / n)).cache()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    for i in range(1, iterations + 1):
         inflow = (
             ranks.join(moves, ranks["node"] == moves["src"])
             .groupBy("dst")
@@ -73,7 +78,7 @@ def pagerank(
         ranks.unpersist()
         ranks = new
         dangling_mass = dangling_mass or 0.0
-        if change < tol:
+        if (change or 0.0) < tol:  # null without nodes
             break
     return ranks.select("node", "rank")
 
