@@ -160,6 +160,15 @@ def test_first_deliveries_and_relocations_do_not_depend_on_grouping(spark):
         assert moved == [(7, 4, "2024/01/01 07:10:00", "Dock", "2024/01/02 06:00:00", "Elm")]
 
 
+def test_relocations_keep_their_state_in_an_aggregation(spark, tmp_path):
+    """A fleet has many bikes with a few trips a day each, too many for a Python call per bike and day."""
+    feed, first, out = (str(tmp_path / name) for name in ("feed", "first", "out"))
+    land(feed, [("a.csv", _at("05:10", 3), T0)])
+    deliveries.dedupe_feed_stream(read_feed_stream(spark, feed), first, f"{first}_ck")
+    query = relocations.feed_relocations_stream(spark, first, out, f"{out}_ck")
+    assert [o["operatorName"] for o in query.recentProgress[0]["stateOperators"]] == ["stateStoreSave"]
+
+
 def _ride(number, bike, start, stop, origin="Alder", destination="Birch"):
     return trip(number, bike, f"2024/01/{start}:00", f"2024/01/{stop}:00", 60, origin, destination)
 

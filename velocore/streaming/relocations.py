@@ -12,23 +12,17 @@ beyond one day of one bike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velocore.operators.timeline import day_bucket, relocation_condition
 from velocore.sources.schema import FEED_SCHEMA
-from velocore.streaming.source import ANY_AGE, append_to_table
+from velocore.sources.sinks import add_part, make_folder
+from velocore.streaming.source import ANY_AGE, run
 
+#: In timeline order, so that sorting a day's trips puts them in sequence.
 TRIP = ["start_time", "trip_id", "start_station_name", "stop_time", "stop_station_name"]
-STATE_SCHEMA = (
-    "start_time array<string>, trip_id array<long>, start_station_name array<string>, "
-    "stop_time array<string>, stop_station_name array<string>, version long"
-)
 #: ``place`` is ``first`` for a day's first trip, ``later`` for the others, and ``end`` for where the day ended.
 LOG_SCHEMA = (
     "bike_id int, day string, place string, trip_id long, version long, start_time string, start_station_name string, "
@@ -36,46 +30,59 @@ LOG_SCHEMA = (
 )
 
 
-def _log_day(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add trips to a bike's day and log those whose previous trip may be another now."""
-    *held, version = state.get if state.exists else ([[] for _ in TRIP] + [0])
-    version += 1
-    trips = pd.concat([pd.DataFrame(dict(zip(TRIP, held)), dtype=object).assign(new=False), *(a[TRIP].astype(object).assign(new=True) for a in arrived)])
-    trips = trips.sort_values(["start_time", "trip_id"], na_position="first", ignore_index=True)
-    trips = trips.where(trips.notna(), None)
-    state.update((*(trips[c].tolist() for c in TRIP), version))
+def _entry(place: Column, trip: Column | None, before: Column, is_new: Column) -> Column:
+    """A log entry for ``trip``, which follows the trip ``before``; without ``trip``, for where the day ended."""
+    of_trip = lambda name, kind: (F.lit(None) if trip is None else trip[name]).cast(kind).alias(name)
+    return F.struct(
+        place.alias("place"),
+        of_trip("trip_id", "long"),
+        of_trip("start_time", "string"),
+        of_trip("start_station_name", "string"),
+        before["stop_time"].alias("prev_stop_time"),
+        before["stop_station_name"].alias("prev_stop_station_name"),
+        is_new.alias("is_new"),
+    )
+
+
+def _day_entries() -> Column:
+    """Entries for the trips of a day whose previous trip may be another now, and for the day's end."""
 
-    previous = trips[["stop_time", "stop_station_name"]].shift(1).add_prefix("prev_")
-    log = trips[["trip_id", "start_time", "start_station_name"]].join(previous)
-    log["place"] = ["first"] + ["later"] * (len(log) - 1)
-    new = trips["new"].astype(bool)
-    log = log[new | new.shift(1, fill_value=False)]
-    last = trips.iloc[-1]
-    end = {"place": "end", "prev_stop_time": last["stop_time"], "prev_stop_station_name": last["stop_station_name"]}
-    log = pd.DataFrame([*log.to_dict("records"), end]).assign(bike_id=key[0], day=key[1], version=version)
-    log["trip_id"] = log["trip_id"].astype("Int64")
-    yield log[["bike_id", "day", "place", "trip_id", "version", "start_time", "start_station_name", "prev_stop_time", "prev_stop_station_name"]]
+    def follow(trip: Column, i: Column) -> Column:
+        before = F.get("trips", i - 1)
+        arrived = (trip["clock"] == F.col("now")) | F.coalesce(before["clock"] == F.col("now"), F.lit(False))
+        return _entry(F.when(i == 0, "first").otherwise("later"), trip, before, arrived)
+
+    end = _entry(F.lit("end"), None, F.element_at("trips", -1), F.lit(True))
+    return F.filter(F.concat(F.transform("trips", follow), F.array(end)), lambda entry: entry["is_new"])
 
 
 def feed_relocations_stream(
     spark: SparkSession, first_rows_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Maintain the log of fleet relocations from the table that ``dedupe_feed_stream`` writes."""
+    """Maintain the log of fleet relocations from the table that ``dedupe_feed_stream`` writes.
+
+    An aggregation keeps each bike's day in the state store.  All trips of a
+    micro-batch carry the same clock, which tells the new ones of a day from those
+    it held before.
+    """
     rows = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFileAge", ANY_AGE)
         .parquet(first_rows_dir)
         .where(F.col("bike_id").isNotNull())
-        .select("bike_id", day_bucket().alias("day"), *TRIP)
+        .select("bike_id", day_bucket().alias("day"), *TRIP, F.current_timestamp().alias("clock"))
     )
-    log = rows.groupBy("bike_id", "day").applyInPandasWithState(
-        _log_day,
-        outputStructType=LOG_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    days = rows.groupBy("bike_id", "day").agg(
+        F.sort_array(F.collect_list(F.struct(*TRIP, "clock"))).alias("trips"), F.max("clock").alias("now")
     )
-    return append_to_table(log, out_dir, checkpoint_dir, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = batch.select("bike_id", "day", F.inline(_day_entries())).drop("is_new")
+        add_part(log.withColumn("version", F.lit(batch_id).cast("long")), out_dir, f"batch={batch_id}")
+
+    make_folder(spark, out_dir)  # so that readers can start first
+    writer = days.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return run(writer, trigger)
 
 
 def read_relocations(spark: SparkSession, out_dir: str) -> DataFrame:
