@@ -47,6 +47,12 @@ def test_malformed_lines_are_quarantined_with_their_text(spark):
     assert reasons[""] == "field_count"
 
 
+def test_lines_are_split_once_however_many_fields_and_checks_use_them(spark, tmp_path):
+    (tmp_path / "part-1.csv").write_text("1,2\n")
+    for table in read_trip_csv(spark, str(tmp_path)):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_export_by_day_counts_every_row_and_rerun_replaces(spark, data_root):
     trips = read_trips(spark, os.path.join(data_root, "odd"))
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "by_day")

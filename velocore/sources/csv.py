@@ -22,32 +22,26 @@ FIELDS = len(TRIP_SCHEMA.fields)
 
 
 def parse_trip_lines(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Split raw lines into the typed trip fields; adds ``reason`` (null for good lines)."""
-    parts = F.split(F.col(text), ",", -1)
-    fields = {}
-    bad = []
-    for i, field in enumerate(TRIP_SCHEMA.fields):
-        raw = F.element_at(parts, i + 1)
-        raw = F.when(F.size(parts) > i, raw)
-        value = F.when(raw != "", raw)
-        if isinstance(field.dataType, StringType):
-            fields[field.name] = value
-        else:
-            typed = value.try_cast(field.dataType)
-            fields[field.name] = typed
-            bad.append(value.isNotNull() & typed.isNull())
-    unparsable = reduce(lambda a, b: a | b, bad)
-    reason = (
-        F.when(F.size(parts) != FIELDS, F.lit("field_count"))
-        .when(unparsable, F.lit("bad_number"))
-    )
-    return lines.select(
-        *[fields[f.name].alias(f.name) for f in TRIP_SCHEMA.fields],
-        reason.alias("reason"),
+    """Split raw lines into the typed trip fields; adds ``reason`` (null for good lines).
+
+    Each line is split once and each field parsed once, in steps that build on one
+    another.  The last step hands over finished rows through a generator.  A filter on
+    ``reason`` is thereby applied to them, where Spark would otherwise push it down to
+    the raw lines and parse every field again to decide it.
+    """
+    split = lines.select(
+        F.split(F.col(text), ",", -1).alias("_parts"),
         F.col(text).alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )
+    numbers = {f.name: f.dataType for f in TRIP_SCHEMA.fields if not isinstance(f.dataType, StringType)}
+    texts = split.select("*", *(F.nullif(F.get("_parts", F.lit(i)), F.lit("")).alias(f"_{f.name}") for i, f in enumerate(TRIP_SCHEMA.fields)))
+    typed = texts.select("*", *(F.col(f"_{name}").try_cast(kind).alias(name) for name, kind in numbers.items()))
+    unparsable = reduce(lambda a, b: a | b, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in numbers))
+    reason = F.when(F.size("_parts") != FIELDS, "field_count").when(unparsable, "bad_number")
+    fields = [F.col(f.name if f.name in numbers else f"_{f.name}").alias(f.name) for f in TRIP_SCHEMA.fields]
+    return typed.select(F.inline(F.array(F.struct(*fields, reason.alias("reason"), "line", "source_file", "modified"))))
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
