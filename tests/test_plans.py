@@ -37,3 +37,8 @@ def test_merge_shuffles_history_and_feed_once_and_joins_nothing(spark, data_root
 def test_aggregations_combine_before_the_shuffle(spark, data_root):
     plan = _plan(stations.od_matrix(read_trips(spark, os.path.join(data_root, "sf0.001"))))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_a_new_trip_history_is_shuffled_once_by_part(spark, data_root):
+    plan = _plan(feed.latest_by_part(read_trip_feed(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange hashpartitioning(part") == plan.count("Exchange") == 1

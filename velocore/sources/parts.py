@@ -44,12 +44,16 @@ def read_parts(spark: SparkSession, table_dir: str, schema, parts: set[int] | No
 
 def replace_parts(rows: DataFrame, key: str, parts: set[int], table_dir: str) -> None:
     """Make ``rows`` the new content of ``parts``, which must hold all their keys."""
+    # The hint lets adaptive execution give large parts several files and small ones a common task.
+    write_parts(rows.withColumn("part", part_of(key)).hint("rebalance", "part"), parts, table_dir)
+
+
+def write_parts(placed: DataFrame, parts: set[int], table_dir: str) -> None:
+    """Like ``replace_parts``, for rows that have their ``part`` and are dealt out by it."""
     if not parts:
         return
-    spark = rows.sparkSession
+    spark = placed.sparkSession
     version = uuid.uuid4().hex[:12]
-    # The hint lets adaptive execution give large parts several files and small ones a common task.
-    placed = rows.withColumn("part", part_of(key)).hint("rebalance", "part")
     placed.write.partitionBy("part").parquet(f"{table_dir}/rows/version={version}")
     listed = sorted((parts_in_use(spark, table_dir) | dict.fromkeys(parts, version)).items())
     write_version(spark.createDataFrame(listed, "part long, version string").coalesce(1), f"{table_dir}/in_use")

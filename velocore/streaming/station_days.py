@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velocore.functions.times import ride_date
-from velocore.plans.feed import changed_trips, latest_versions, store_changes
-from velocore.sources.parts import parts_in_use, replace_parts, touched_parts
+from velocore.plans.feed import begin_history, changed_trips, store_changes
+from velocore.sources.parts import parts_in_use, read_parts
 from velocore.sources.schema import FEED_COLUMNS, FEED_SCHEMA
 from velocore.sources.sinks import add_part, read_latest, shared_root
 from velocore.streaming.source import EVERY_15_SECONDS, run
@@ -60,10 +60,10 @@ def refresh_station_days(
     shared_root(spark)
     history, days = f"{out_dir}/trips", f"{out_dir}/days"
     if not parts_in_use(spark, history):
-        nothing = spark.createDataFrame([], FEED_SCHEMA)
-        replace_parts(latest_versions(trips, nothing), "trip_id", touched_parts(trips, "trip_id"), history)
+        begin_history(trips, None, history)
     if read_latest(spark, days) is None:
-        add_part(_total(_counts(_new_only(latest_versions(trips, spark.createDataFrame([], FEED_SCHEMA))))), days, "version=0")
+        # Nothing was delivered yet, so the stored history is still what the table begins with.
+        add_part(_total(_counts(_new_only(read_parts(spark, history, FEED_SCHEMA)))), days, "version=0")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = changed_trips(spark, batch, history).checkpoint()
