@@ -2,7 +2,7 @@
 
 import os
 
-from velocore.plans import feed, fleet, stations
+from velocore.plans import feed, fleet, stations, upkeep
 from velocore.sources.tables import read_trip_feed, read_trips
 
 
@@ -42,3 +42,11 @@ def test_aggregations_combine_before_the_shuffle(spark, data_root):
 def test_a_new_trip_history_is_shuffled_once_by_part(spark, data_root):
     plan = _plan(feed.latest_by_part(read_trip_feed(spark, os.path.join(data_root, "sf0.001"))))
     assert plan.count("Exchange hashpartitioning(part") == plan.count("Exchange") == 1
+
+
+def test_service_dates_shuffle_trips_once_without_their_other_columns(spark, data_root):
+    dates = upkeep.bike_service_dates(read_trips(spark, os.path.join(data_root, "sf0.001")))
+    dates.collect()
+    plan = _plan(dates).split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") == 1 and "ReusedExchange" in plan
+    assert "hashpartitioning(start_time" not in plan

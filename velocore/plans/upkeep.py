@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from velocore.functions.times import epoch_seconds
 from velocore.operators.stations import trip_ends
 from velocore.operators.timeline import BIKE, with_previous
-from velocore.plans.quality import dedupe_trips
 from velocore.plans.sqltext import epoch, ts
+from velocore.sources.schema import TRIP_COLUMNS
 
 DAY = 86400
 
@@ -18,14 +18,23 @@ def _day(seconds: str) -> F.Column:
     return F.floor(F.col(seconds) / DAY)
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 digest of a row, equal for rows that are equal in all ``columns`` (null equals null)."""
+    # Adding zero turns a negative zero into the plain one, which it equals.
+    values = [(F.col(c) + F.lit(0).cast("float")).alias(c) if c.endswith(("latitude", "longitude")) else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def running_total(rows: DataFrame, keys: list[str], seconds: str, value: str, total: str) -> DataFrame:
     """Add ``total``: the sum of ``value`` per ``keys`` up to and including the row's time.
 
     There must be one row per key and time.  Totals are found within each day and
     then carried from day to day, so a key with a long history is spread over as
-    many tasks as it has days.
+    many tasks as it has days.  Rows that are dealt out by ``keys`` and ``_day`` already
+    stay where they are.
     """
-    rows = rows.withColumn("_day", _day(seconds))
+    if "_day" not in rows.columns:
+        rows = rows.withColumn("_day", _day(seconds))
     in_day = Window.partitionBy(*keys, "_day")
     rows = rows.withColumns({"_part": F.sum(value).over(in_day.orderBy(seconds)), "_last": F.max(seconds).over(in_day) == F.col(seconds)})
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -34,12 +43,20 @@ def running_total(rows: DataFrame, keys: list[str], seconds: str, value: str, to
 
 
 def bike_service_dates(trips: DataFrame, interval: int = 72_000) -> DataFrame:
-    """When and where each bike had been ridden for another ``interval`` seconds, and so fell due for service."""
+    """When and where each bike had been ridden for another ``interval`` seconds, and so fell due for service.
+
+    Repeated rows count once.  To tell them, a row takes along a SHA-256 digest of all
+    its columns instead of the columns, and one shuffle serves all steps within a day.
+    """
     rides = (
-        dedupe_trips(trips)
-        .select(BIKE, epoch_seconds("stop_time").alias("at"), "trip_duration", "stop_station_name")
+        trips.select(BIKE, epoch_seconds("stop_time").alias("at"), "trip_duration", "stop_station_name", row_digest(TRIP_COLUMNS).alias("row"))
         .where(F.col(BIKE).isNotNull() & F.col("at").isNotNull() & (F.col("trip_duration") > 0))
-        .groupBy(BIKE, "at")
+        .withColumn("_day", _day("at"))
+        # Never null, but said here, both uses of the rows in the running total can share the shuffle.
+        .where(F.col("_day").isNotNull())
+        .repartition(BIKE, "_day")
+        .distinct()
+        .groupBy(BIKE, "_day", "at")
         .agg(F.sum("trip_duration").alias("ridden"), F.min("stop_station_name").alias("station"))
     )
     totals = running_total(rides, [BIKE], "at", "ridden", "total")
