@@ -95,3 +95,15 @@ def test_public_trips_never_single_out_a_rider(spark):
     assert {r[3] for r in found} == {1980} and len(found) == 5
     found = publish.public_trips(frame(spark, many + few + copies + [trip(20, 1, "09:00:00", None, 1, "Alder", None, gender=0)])).collect()
     assert len(found) == 10 and sum(r["birth_decade"] is None and r["gender"] is None for r in found) == 5
+
+
+def test_standard_trips_are_stored_as_two_tables_in_one_pass(spark, tmp_path):
+    rows = [
+        trip(1, 1, "08:00:00", "08:10:00", 600, " Alder ", "Birch"),
+        trip(2, 1, "09:00:00", "09:10:00", 600, "Alder", "Birch"),
+        trip(2, 1, "09:00:00", "09:10:00", 601, "Alder", "Birch"),
+    ]
+    for kept, held in ((rows, [2, 2]), (rows[:2], [])):  # the second run replaces both tables
+        clean, quarantined = publish.store_standard_trips(frame(spark, kept), str(tmp_path / "out"))
+        assert sorted((r["trip_id"], r["start_station_name"]) for r in clean.collect()) == [(1, "Alder"), (2, "Alder")][: 1 if held else 2]
+        assert [r["trip_id"] for r in quarantined.collect()] == held
