@@ -2,7 +2,7 @@
 
 import os
 
-from velocore.plans import feed, fleet, stations, upkeep
+from velocore.plans import feed, fleet, quality, stations, upkeep
 from velocore.sources.tables import read_trip_feed, read_trips
 
 
@@ -50,3 +50,9 @@ def test_service_dates_shuffle_trips_once_without_their_other_columns(spark, dat
     plan = _plan(dates).split("== Initial Plan ==")[0]
     assert plan.count("ReusedExchange") == 1
     assert "hashpartitioning(start_time" not in plan
+
+
+def test_copies_are_looked_for_only_after_trips_are_dealt_out(spark, data_root):
+    plan = _plan(quality.dedupe_trips(read_trips(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange")[1]
