@@ -74,3 +74,11 @@ def test_a_feed_rewrites_only_the_parts_it_touches(spark, tmp_path, monkeypatch)
 def test_an_export_replaces_its_days(spark, tables):
     for _ in range(2):
         assert [r["rows"] for r in jobs.export_trips_by_day(spark, tables, f"{tables}/by_day").collect()] == [8]
+
+
+def test_an_exported_day_gets_one_file_however_many_tasks_read_its_trips(spark, tmp_path):
+    days = [f"2020/03/0{d}" for d in (1, 2, 3)]
+    trips = [trip(i, i, f"{days[i % 3]} 08:00:00", f"{days[i % 3]} 08:10:00", 600, "Alder", "Birch") for i in range(48)]
+    found = quality.export_trips_by_day(frame(spark, trips).repartition(8), str(tmp_path / "by_day")).collect()
+    assert [r["rows"] for r in found] == [16, 16, 16]
+    assert len([*tmp_path.rglob("part-*.parquet")]) == 3
