@@ -79,6 +79,26 @@ def test_sessions_split_after_thirty_minutes(spark):
     ]
 
 
+def test_trips_of_one_start_share_a_session_that_may_span_midnight(spark):
+    trips = [
+        trip(1, 1, "08:00:00", "07:00:00", 0, "Alder", "Birch"),
+        trip(2, 1, "08:00:00", "08:10:00", 600, "Alder", "Birch"),
+        trip(3, 1, "12:00:00", "06:00:00", 0, "Alder", "Birch"),
+        trip(4, 1, "23:50:00", "2020/03/03 00:05:00", 900, "Birch", "Alder"),
+        trip(5, 1, "2020/03/03 00:35:00", "2020/03/03 00:40:00", 300, "Alder", "Birch"),
+        trip(5, 1, "2020/03/03 00:35:00", "2020/03/03 00:40:00", 300, "Alder", "Birch"),
+        trip(6, 1, "2020/03/03 01:10:01", "2020/03/03 01:20:00", 599, "Birch", "Alder"),
+    ]
+    sessions = fleet.bike_sessions(frame(spark, trips))
+    got = [(r[1].strftime("%d %H:%M:%S"), r[2].strftime("%d %H:%M:%S"), r[3]) for r in sorted(rows(sessions))]
+    assert got == [
+        ("02 08:00:00", "02 08:10:00", 2),
+        ("02 12:00:00", "02 06:00:00", 1),
+        ("02 23:50:00", "03 00:40:00", 3),
+        ("03 01:10:01", "03 01:20:00", 1),
+    ]
+
+
 def test_unparseable_times_are_flagged_and_stop_before_start(spark):
     odd = [
         trip(20, 5, "2020-03-02 08:00:00", "2020/03/02 08:10:00", 600, "Alder", "Birch"),

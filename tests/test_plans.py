@@ -56,3 +56,9 @@ def test_copies_are_looked_for_only_after_trips_are_dealt_out(spark, data_root):
     plan = _plan(quality.dedupe_trips(read_trips(spark, os.path.join(data_root, "sf0.001"))))
     assert plan.count("Exchange") == 1
     assert "HashAggregate" not in plan.split("Exchange")[1]
+
+
+def test_sessions_follow_from_one_sort_by_bike_and_day_and_one_by_bike(spark, data_root):
+    plan = _plan(fleet.bike_sessions(read_trips(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 2
+    assert "Aggregate" not in plan

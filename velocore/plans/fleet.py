@@ -294,26 +294,37 @@ FROM p WHERE prev_e IS NOT NULL AND s < prev_e
 """
 
 
-def _with_session(spans: DataFrame, order: WindowSpec, gap: int) -> DataFrame:
-    """Number the sessions that ``spans`` (s, e) form in ``order``.
+def _join_sessions(spans: DataFrame, order: WindowSpec, gap: int) -> DataFrame:
+    """Join ``spans`` (s, e, trips), ordered by s, into sessions of the same form.
 
-    The number counts all peers of a row, so every copy of a repeated trip lands
-    in the same session whichever copy opens it.
+    A span's last row hands over its session's values, which run along the order.
+    So one sort serves every step, and no table of sessions is kept in memory.
     """
-    latest = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(latest.isNull() | (F.col("s") > latest + F.lit(gap)), 1).otherwise(0)
-    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return spans.withColumn("opens", opens).withColumn("session", F.sum("opens").over(so_far)).drop("opens")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = spans.withColumns(
+        {"latest": F.max("e").over(earlier), "before": F.lag("s").over(order), "count": F.sum("trips").over(so_far)}
+    )
+    rests = (F.col("s") > F.col("before")) & (F.col("s") > F.col("latest") + F.lit(gap))
+    opened = ranked.withColumn("opens", F.col("before").isNull() | rests)
+    # Starts and counts never fall, so the largest opening is the current session's.
+    opening = F.max(F.when(F.col("opens"), F.struct("s", (F.col("count") - F.col("trips")).alias("count")))).over(so_far)
+    placed = opened.withColumns({"opening": opening, "closes": F.coalesce(F.lead("opens").over(order), F.lit(True))})
+    # The latest stop is sought within the session: a trip may stop before it starts.
+    stop = F.max(F.struct("opening.s", "e")).over(so_far)
+    return placed.withColumn("stop", stop).where("closes").select(
+        BIKE, F.col("stop.s").alias("s"), F.col("stop.e").alias("e"), (F.col("count") - F.col("opening.count")).alias("trips")
+    )
 
 
 def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
     """Usage sessions per bike: trips separated by more than ``gap`` seconds of rest.
 
-    A trip opens a session when it starts more than ``gap`` seconds after the
-    latest stop of all the bike's earlier trips.  Because trips are taken in
-    start order, that running maximum over the whole history equals the
-    maximum within the current session, so the rule needs no sequential
-    state: a running max, a flag and a running count of flags.
+    A trip opens a session when it starts later than the trip before it and more
+    than ``gap`` seconds after the latest stop of all the bike's earlier trips.
+    Because trips are taken in start order, that running maximum over the whole
+    history gives the same verdict as the maximum within the current session, so
+    the rule needs no sequential state.
 
     Sessions are first formed within each (bike, day), then joined across days
     by the same rule.  Few sessions fit into a day, so a bike with a huge
@@ -321,18 +332,12 @@ def bike_sessions(trips: DataFrame, gap: int = 1800) -> DataFrame:
     """
     rows = timed_rows(trips).select(
         BIKE,
-        "trip_id",
         F.unix_seconds("start_ts").alias("s"),
         F.unix_seconds("stop_ts").alias("e"),
+        F.lit(1).cast("long").alias("trips"),
     ).withColumn("day", F.floor(F.col("s") / BUCKET_SECONDS))
-    in_day = Window.partitionBy(BIKE, "day").orderBy("s", "trip_id", F.col("e").asc_nulls_first())
-    parts = _with_session(rows, in_day, gap).groupBy(BIKE, "day", "session").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("trips")
-    )
-    joined = _with_session(parts.withColumnRenamed("session", "part"), Window.partitionBy(BIKE).orderBy("day", "part"), gap)
-    sessions = joined.groupBy(BIKE, "session").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("trips").alias("trips")
-    )
+    in_day = _join_sessions(rows, Window.partitionBy(BIKE, "day").orderBy("s"), gap)
+    sessions = _join_sessions(in_day, Window.partitionBy(BIKE).orderBy("s"), gap)
     return sessions.select(
         BIKE,
         F.timestamp_seconds("s").alias("session_start"),
@@ -347,13 +352,11 @@ WITH r AS (
   FROM trips
   WHERE bike_id IS NOT NULL AND {ts('start_time')} IS NOT NULL AND {ts('stop_time')} IS NOT NULL
 ), f AS (
-  SELECT *, MAX(e) OVER (PARTITION BY bike_id ORDER BY s, trip_id, e NULLS FIRST
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  SELECT *, MAX(e) OVER (PARTITION BY bike_id ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
   FROM r
 ), n AS (
   SELECT *, SUM(CASE WHEN latest IS NULL OR s > latest + 1800 THEN 1 ELSE 0 END)
-            OVER (PARTITION BY bike_id ORDER BY s, trip_id, e NULLS FIRST
-                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+            OVER (PARTITION BY bike_id ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
   FROM f
 )
 SELECT bike_id, make_timestamp(MIN(s) * 1000000) AS session_start,
