@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.rows import EDGE_TRIPS, frame, trip
 from velocore import jobs
@@ -82,3 +83,13 @@ def test_an_exported_day_gets_one_file_however_many_tasks_read_its_trips(spark,
     found = quality.export_trips_by_day(frame(spark, trips).repartition(8), str(tmp_path / "by_day")).collect()
     assert [r["rows"] for r in found] == [16, 16, 16]
     assert len([*tmp_path.rglob("part-*.parquet")]) == 3
+
+
+def test_verdicts_are_written_without_a_sort_and_leave_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    setting, write, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (during.append(spark.conf.get(setting)), write(self, path)))
+    before = spark.conf.get(setting)
+    clean, quarantined = quality.store_validated_trips(frame(spark, EDGE_TRIPS), str(tmp_path / "validated"))
+    assert during == ["2"]  # a file open for each verdict
+    assert spark.conf.get(setting) == before
+    assert (clean.count(), quarantined.count()) == (6, 2)
